@@ -52,8 +52,18 @@ def short_time(ts: Column | str) -> Column:
     return F.date_format(_col(ts), SHORT_TIME_FORMAT)
 
 
+def fold_case(text: Column | str) -> Column:
+    """Lower case with the one-to-one Unicode mapping.
+
+    Java's full mapping turns the dotted capital I into two code points (an
+    ``i`` and a combining dot); mapping it to ``I`` first keeps one letter per
+    letter, so ``İzmir`` gives the term ``izmir``.
+    """
+    return F.lower(F.translate(_col(text), "\u0130", "I"))
+
+
 def text_terms(text: Column | str) -> Column:
     """Lower-cased search terms of a text, as an array (empty for null text)."""
-    lowered = F.lower(_col(text))
+    lowered = fold_case(text)
     return F.coalesce(F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0),
                       F.array().cast("array<string>"))
