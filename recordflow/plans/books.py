@@ -21,7 +21,9 @@ from recordflow.session import new_output_dir
 from recordflow.sources.sinks import write_and_read, write_table
 from recordflow.sources.tables import read_table
 
-BY_ID = [F.col("_id").asc()]
+
+def _by_id() -> list[Column]:
+    return [F.col("_id").asc()]
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ FROM books
 def first_five_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books with the smallest ``_id``."""
     books = _books(spark, data_dir).select("_id", "title")
-    return first_rows(books, 5, BY_ID).select("position", "_id", "title")
+    return first_rows(books, 5, _by_id()).select("position", "_id", "title")
 
 
 FIRST_FIVE_BOOKS_SQL = """
@@ -74,7 +76,7 @@ FROM (SELECT _id, title FROM books ORDER BY _id LIMIT 5)
 
 def skip_three_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book but the first three by ``_id``."""
-    return skip_rows(_books(spark, data_dir).select("_id", "title"), 3, BY_ID)
+    return skip_rows(_books(spark, data_dir).select("_id", "title"), 3, _by_id())
 
 
 SKIP_THREE_BOOKS_SQL = """
@@ -85,7 +87,7 @@ SELECT _id, title FROM books ORDER BY _id OFFSET 3
 def book_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of five books by ``_id`` (positions 6 to 10)."""
     books = _books(spark, data_dir).select("_id", "title")
-    return page(books, 5, 5, BY_ID).select("position", "_id", "title")
+    return page(books, 5, 5, _by_id()).select("position", "_id", "title")
 
 
 BOOK_PAGE_SQL = """
@@ -233,7 +235,7 @@ def decrement_year_one(spark: SparkSession, data_dir: str, title: str | None = N
     wanted = F.lit(title) if title is not None else _default_title(books)
     mutation = update_one(books, F.col("title") == wanted,
                           {"publication_year": add_step("publication_year", -5)},
-                          BY_ID, flag="changed")
+                          _by_id(), flag="changed")
     return mutation.table.select("_id", "publication_year", "changed")
 
 
@@ -258,7 +260,7 @@ def find_one_and_update_genre(spark: SparkSession, data_dir: str,
     books = _books(spark, data_dir)
     wanted = F.lit(title) if title is not None else _default_title(books)
     mutation, doc = find_one_and_update(books, F.col("title") == wanted,
-                                        {"genre": F.lit("Classic")}, BY_ID)
+                                        {"genre": F.lit("Classic")}, _by_id())
     write_table(mutation.table, new_output_dir(spark, "books_updated"))
     return doc.select(*books.columns)
 
@@ -280,7 +282,7 @@ def find_one_and_delete_book(spark: SparkSession, data_dir: str,
     """
     books = _books(spark, data_dir)
     wanted = F.lit(title) if title is not None else _default_title(books, largest=True)
-    mutation, doc = find_one_and_delete(books, F.col("title") == wanted, BY_ID)
+    mutation, doc = find_one_and_delete(books, F.col("title") == wanted, _by_id())
     write_table(mutation.table, new_output_dir(spark, "books_remaining"))
     return doc
 

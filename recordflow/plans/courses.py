@@ -19,8 +19,8 @@ from recordflow.session import new_output_dir
 from recordflow.sources.sinks import write_and_read, write_table
 from recordflow.sources.tables import STUDENTS, read_table
 
-BY_ID = [F.col("_id").asc()]
-LIST = F.col("studentsEnrolled")
+def _by_id() -> list[Column]:
+    return [F.col("_id").asc()]
 
 
 def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _instructor_param(courses: DataFrame, instructor: str | None,
     if instructor is not None:
         return F.lit(instructor)
     pool = courses.filter(F.col("instructor").isNotNull()) if non_null else courses
-    return pool.orderBy(*BY_ID).limit(1).select("instructor").scalar()
+    return pool.orderBy(*_by_id()).limit(1).select("instructor").scalar()
 
 
 # ---------------------------------------------------------------- array membership
@@ -47,10 +47,10 @@ def courses_with_student(spark: SparkSession, data_dir: str, student: int = 3,
 
     The instructor defaults to that of the first matching course that has one.
     """
-    hits = _courses(spark, data_dir).filter(contains_value(LIST, student)) \
+    hits = _courses(spark, data_dir).filter(contains_value(F.col("studentsEnrolled"), student)) \
         .select("_id", "courseName", "instructor")
     wanted = _instructor_param(hits, instructor, non_null=True)
-    first = find_first(hits, F.col("instructor") == wanted, BY_ID).select(
+    first = find_first(hits, F.col("instructor") == wanted, _by_id()).select(
         F.col("_id").alias("_first"))
     # One row at most: a proven small side.
     flagged = hits.join(F.broadcast(first), F.col("_id") == F.col("_first"), "left")
@@ -77,7 +77,7 @@ def delete_courses(spark: SparkSession, data_dir: str, student: int = 2,
     The remaining collection is written to a new folder.
     """
     courses = _courses(spark, data_dir)
-    pred = contains_value(LIST, student) | matches(
+    pred = contains_value(F.col("studentsEnrolled"), student) | matches(
         F.col("instructor") == _instructor_param(courses, instructor))
     remaining = write_and_read(spark, delete_where(courses, pred).table, "courses_remaining")
     return remaining.select("_id", "courseName", "instructor")
@@ -95,15 +95,15 @@ WHERE NOT coalesce(list_contains(studentsEnrolled, 2), false)
 def _enrolments(courses: DataFrame) -> DataFrame:
     """Distinct ``(course_id, student_id)`` pairs; repeats inside one list count once."""
     return courses.select(F.col("_id").alias("course_id"),
-                          F.explode(F.array_distinct(LIST)).alias("student_id")) \
+                          F.explode(F.array_distinct(F.col("studentsEnrolled"))).alias("student_id")) \
         .filter(F.col("student_id").isNotNull())
 
 
 def course_enrolment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course: list length, enrolled students that exist, and their mean math score."""
     courses = _courses(spark, data_dir)
-    listed = courses.select("_id", F.when(LIST.isNull(), F.lit(0))
-                            .otherwise(F.size(LIST)).cast("bigint").alias("n_listed"))
+    listed = courses.select("_id", F.when(F.col("studentsEnrolled").isNull(), F.lit(0))
+                            .otherwise(F.size(F.col("studentsEnrolled"))).cast("bigint").alias("n_listed"))
     students = _students(spark, data_dir).select(F.col("_id").alias("student_id"),
                                                  F.col("scores.math").alias("math"))
     present = _enrolments(courses).join(students, "student_id")
@@ -152,8 +152,8 @@ FROM students s LEFT JOIN counts c ON s._id = c.student_id
 
 def _student_batch(courses: DataFrame) -> DataFrame:
     """One new student document per course with a non-empty list, in course ``_id`` order."""
-    return courses.filter(F.size(LIST) > 0).select(
-        F.try_element_at(LIST, F.lit(1)).alias("_id"),
+    return courses.filter(F.size(F.col("studentsEnrolled")) > 0).select(
+        F.try_element_at(F.col("studentsEnrolled"), F.lit(1)).alias("_id"),
         F.col("instructor").alias("name"),
         F.lit("new").alias("status"),
         F.col("_id").alias("course_id"))

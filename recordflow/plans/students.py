@@ -17,9 +17,9 @@ from recordflow.session import new_output_dir
 from recordflow.sources.sinks import write_and_read, write_table
 from recordflow.sources.tables import SCORES, STUDENTS, read_collection, read_table, table_path
 
-BY_ID = [F.col("_id").asc()]
-MATH = F.col("scores.math")
-SCIENCE = F.col("scores.science")
+
+def _by_id() -> list[Column]:
+    return [F.col("_id").asc()]
 
 
 def _students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,11 @@ def _name_param(students: DataFrame, name: str | None) -> Column:
     """The given name, or the name of the student with the smallest ``_id``."""
     if name is not None:
         return F.lit(name)
-    return students.orderBy(*BY_ID).limit(1).select("name").scalar()
+    return students.orderBy(*_by_id()).limit(1).select("name").scalar()
 
 
 def _flat(df: DataFrame, *cols: str) -> DataFrame:
-    exprs = {"math": MATH.alias("math"), "science": SCIENCE.alias("science")}
+    exprs = {"math": F.col("scores.math").alias("math"), "science": F.col("scores.science").alias("science")}
     return df.select(*[exprs.get(c, F.col(c)) for c in cols])
 
 
@@ -79,7 +79,7 @@ SELECT _id, age FROM students WHERE age IS DISTINCT FROM 20
 
 def students_math_at_least_80(spark: SparkSession, data_dir: str) -> DataFrame:
     """Math score of 80 or more, read from the nested scores document."""
-    return _flat(_students(spark, data_dir).filter(MATH >= 80), "_id", "math")
+    return _flat(_students(spark, data_dir).filter(F.col("scores.math") >= 80), "_id", "math")
 
 
 STUDENTS_MATH_AT_LEAST_80_SQL = """
@@ -89,7 +89,7 @@ SELECT _id, scores.math AS math FROM students WHERE scores.math >= 80
 
 def students_math_and_science(spark: SparkSession, data_dir: str) -> DataFrame:
     """Math at least 80 and science below 90."""
-    hits = _students(spark, data_dir).filter((MATH >= 80) & (SCIENCE < 90))
+    hits = _students(spark, data_dir).filter((F.col("scores.math") >= 80) & (F.col("scores.science") < 90))
     return _flat(hits, "_id", "math", "science")
 
 
@@ -101,7 +101,7 @@ WHERE scores.math >= 80 AND scores.science < 90
 
 def students_young_or_strong_math(spark: SparkSession, data_dir: str) -> DataFrame:
     """Younger than 23, or math at least 85; a null side does not match."""
-    hits = _students(spark, data_dir).filter(matches(F.col("age") < 23) | matches(MATH >= 85))
+    hits = _students(spark, data_dir).filter(matches(F.col("age") < 23) | matches(F.col("scores.math") >= 85))
     return _flat(hits, "_id", "age", "math")
 
 
@@ -113,7 +113,7 @@ WHERE coalesce(age < 23, false) OR coalesce(scores.math >= 85, false)
 
 def students_science_and_math_or_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Science at least 80 and either math below 75 or age above 22."""
-    pred = matches(SCIENCE >= 80) & (matches(MATH < 75) | matches(F.col("age") > 22))
+    pred = matches(F.col("scores.science") >= 80) & (matches(F.col("scores.math") < 75) | matches(F.col("age") > 22))
     return _flat(_students(spark, data_dir).filter(pred), "_id", "age", "math", "science")
 
 
@@ -127,7 +127,7 @@ WHERE coalesce(scores.science >= 80, false)
 def find_one_student(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """``findOne``: the first student (by ``_id``) with the name, or nothing."""
     students = _students(spark, data_dir)
-    first = find_first(students, F.col("name") == _name_param(students, name), BY_ID)
+    first = find_first(students, F.col("name") == _name_param(students, name), _by_id())
     return first.select("_id", "name", "age", "status")
 
 
@@ -145,7 +145,7 @@ def update_one_student_age(spark: SparkSession, data_dir: str,
     """``updateOne`` ``$set`` age 25 on the first student with the name."""
     students = _students(spark, data_dir)
     mutation = update_one(students, F.col("name") == _name_param(students, name),
-                          {"age": F.lit(25).cast("bigint")}, BY_ID, flag="changed")
+                          {"age": F.lit(25).cast("bigint")}, _by_id(), flag="changed")
     return mutation.table.select("_id", "age", "changed")
 
 
@@ -161,7 +161,7 @@ FROM students
 def increment_math_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """``updateMany`` ``$inc`` math by 5 where science < 80 and age > 22."""
     students = _students(spark, data_dir)
-    mutation = update_where(students, (SCIENCE < 80) & (F.col("age") > 22),
+    mutation = update_where(students, (F.col("scores.science") < 80) & (F.col("age") > 22),
                             {"scores": inc_field("scores", "math", 5, SCORES)}, flag="changed")
     return _flat(mutation.table, "_id", "math", "changed")
 
@@ -181,8 +181,8 @@ def delete_one_student(spark: SparkSession, data_dir: str, name: str | None = No
     The remaining collection is written to a new folder.
     """
     students = _students(spark, data_dir)
-    pred = (F.col("name") == _name_param(students, name)) & (SCIENCE < 80)
-    mutation = delete_one(students, pred, BY_ID)
+    pred = (F.col("name") == _name_param(students, name)) & (F.col("scores.science") < 80)
+    mutation = delete_one(students, pred, _by_id())
     return write_and_read(spark, mutation.table, "students_remaining").select("_id")
 
 
@@ -206,11 +206,11 @@ def student_document_updates(spark: SparkSession, data_dir: str,
     students = _students(spark, data_dir)
     wanted = _name_param(students, name)
     step1 = update_one(students, F.col("name") == wanted,
-                       {"age": F.lit(25).cast("bigint")}, BY_ID).table
+                       {"age": F.lit(25).cast("bigint")}, _by_id()).table
     step2 = step1.withColumn("status", F.lit("active"))
-    step3 = update_one(step2, (F.col("name") == wanted) & (MATH >= 75),
-                       {"scores": inc_field("scores", "science", 5, SCORES)}, BY_ID).table
-    step4 = update_where(step3, (SCIENCE < 80) & (F.col("age") > 22),
+    step3 = update_one(step2, (F.col("name") == wanted) & (F.col("scores.math") >= 75),
+                       {"scores": inc_field("scores", "science", 5, SCORES)}, _by_id()).table
+    step4 = update_where(step3, (F.col("scores.science") < 80) & (F.col("age") > 22),
                          {"scores": inc_field("scores", "math", 5, SCORES)}).table
     stored = write_and_read(spark, step4.select(*STUDENTS.fieldNames()), "students_updated")
     return _flat(stored, "_id", "name", "age", "math", "science", "status")
