@@ -28,6 +28,7 @@ exact serial result as a fixed point:
 
 from __future__ import annotations
 
+import logging
 from typing import Iterator
 
 import pandas as pd
@@ -43,6 +44,8 @@ INSUFFICIENT = "insufficient_balance"
 
 CREDIT, DEBIT = 0, 1
 
+log = logging.getLogger(__name__)
+
 
 def _cents(c) -> F.Column:
     return (c * 100).cast("bigint")
@@ -110,7 +113,7 @@ def settle(accounts: DataFrame, transfers: DataFrame,
 
     # Accounts that cover every outgoing amount from their starting balance never refuse.
     outgoing = candidates.groupBy("src").agg(
-        F.sum(F.greatest(F.col("cents"), F.lit(0))).alias("_out"), F.first("src_init")
+        F.sum(F.greatest(F.col("cents"), F.lit(0))).alias("_out"), F.max("src_init")
         .alias("_init"))
     rich = outgoing.filter(F.col("_init") >= F.col("_out")).select(
         F.col("src").alias("acc"), F.lit(True).alias("_rich"))
@@ -134,12 +137,15 @@ def settle(accounts: DataFrame, transfers: DataFrame,
 
     accepted = sure
     decisions = None
+    rounds = 0
     while True:
+        rounds += 1
         new = _decide_round(debits, credits_from(accepted), n).checkpoint(eager=True)
         if decisions is not None:
             changed = (new.join(decisions.withColumnRenamed("ok", "_prev"), "seq")
                        .filter(F.col("ok") != F.col("_prev")).limit(1).count())
             if changed == 0:
+                log.info("transfer settlement converged after %d rounds", rounds)
                 break
         decisions = new
         accepted = sure.unionByName(new)
