@@ -19,11 +19,12 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.arithmetic import round_to_long
 from recordflow.functions.rules import SALARY_CAP, SALARY_CAP_ERROR, over_cap
+from recordflow.operators.ordering import last_before, seq_bucket
 
 # Operation names written to audit rows, by change-feed op code.
 OPERATION_NAMES = {"I": "Insert", "U": "Update", "D": "Delete"}
@@ -156,7 +157,7 @@ def validate_feed(changes: DataFrame, snapshot: DataFrame, key: str) -> DataFram
     History follows each key in ``seq`` order from the snapshot: an insert
     must meet an absent key, an update or delete a present one.  Presence
     before a row depends only on the key's latest earlier valid insert or
-    delete, so one ordered window per key decides it.
+    delete, found per range of ``seq`` so a key with a long history is split.
     """
     op = F.col("op")
     has_b, has_a = F.col("before").isNotNull(), F.col("after").isNotNull()
@@ -168,15 +169,17 @@ def validate_feed(changes: DataFrame, snapshot: DataFrame, key: str) -> DataFram
     present0 = snapshot.select(F.col(key)).filter(F.col(key).isNotNull()).distinct() \
         .withColumn("_in_snapshot", F.lit(True))
     marked = shape.join(present0, key, "left")
-    w = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    last_id = F.last(F.when(F.col("_shape").isNull() & op.isin("I", "D"), op),
-                     ignorenulls=True).over(w)
+    with_last = last_before(marked, [key], "seq",
+                            F.when(F.col("_shape").isNull() & op.isin("I", "D"), op),
+                            seq_bucket("seq"), "_last_id")
+    last_id = F.col("_last_id")
     present = F.when(last_id.isNull(), F.coalesce(F.col("_in_snapshot"), F.lit(False))) \
         .otherwise(last_id == "I")
-    with_state = marked.withColumn("_present", present)
+    with_state = with_last.withColumn("_present", present)
     bad_history = ((op == "I") & F.col("_present")) | (op.isin("U", "D") & ~F.col("_present"))
     reason = F.coalesce(F.col("_shape"), F.when(bad_history, F.lit("bad_history")))
-    return with_state.withColumn("reason", reason).drop("_shape", "_in_snapshot", "_present")
+    return with_state.withColumn("reason", reason).drop("_shape", "_in_snapshot", "_present",
+                                                        "_last_id")
 
 
 def images_to_rows(changes: DataFrame, key: str, cols: Sequence[str],

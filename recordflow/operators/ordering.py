@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,16 @@ from pyspark.sql import functions as F
 from recordflow.session import ensure_checkpoint_dir
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
+             how: str = "inner") -> DataFrame:
+    """Join on key columns with null equal to null, so a null key is its own group."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = reduce(lambda a, b: a & b,
+                  [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Add a 1-based position by ``order``, which must be a total order (end with a unique key)."""
@@ -61,7 +72,7 @@ def running_count(df: DataFrame, by: Sequence[str], order: Sequence[Column], fla
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     counted = flagged.withColumn("_inner", F.coalesce(F.sum("_flag").over(frame), F.lit(0)))
-    return (counted.join(offsets, [*keys, "_bucket"])
+    return (_join_on(counted, offsets, [*keys, "_bucket"])
             .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("bigint"))
             .drop("_flag", "_bucket", "_offset", "_inner"))
 
@@ -70,3 +81,47 @@ def seq_bucket(seq: Column | str, width: int = 1 << 16) -> Column:
     """Ranges of sequence numbers used to split long keys into ordered buckets."""
     c = F.col(seq) if isinstance(seq, str) else seq
     return F.floor(c / F.lit(width)).cast("long")
+
+
+def last_before(df: DataFrame, by: Sequence[str], seq: str, value: Column, bucket: Column,
+                name: str) -> DataFrame:
+    """The last non-null ``value`` on an earlier row (by ``seq``) of the same key.
+
+    Split like ``running_count``: the last value inside each bucket is an
+    aggregate, earlier buckets are scanned on that small table, and the
+    rows of one bucket are scanned on their own.
+    """
+    keys = list(by)
+    marked = df.withColumn("_v", value).withColumn("_bucket", bucket)
+    per_bucket = (marked.filter(F.col("_v").isNotNull()).groupBy(*keys, "_bucket")
+                  .agg(F.max_by("_v", F.col(seq)).alias("_bucket_last")))
+    inside = F.last("_v", ignorenulls=True).over(
+        Window.partitionBy(*keys, "_bucket").orderBy(seq)
+        .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = marked.withColumn("_inside", inside)
+    # Buckets without any value still need the value carried from earlier buckets.
+    carried = (marked.select(*keys, "_bucket").distinct()
+               .transform(lambda d: _join_on(d, per_bucket, [*keys, "_bucket"], "left"))
+               .withColumn("_earlier", F.last("_bucket_last", ignorenulls=True).over(
+                   Window.partitionBy(*keys).orderBy("_bucket")
+                   .rowsBetween(Window.unboundedPreceding, -1)))
+               .select(*keys, "_bucket", "_earlier"))
+    return (_join_on(scanned, carried, [*keys, "_bucket"], "left")
+            .withColumn(name, F.coalesce("_inside", "_earlier"))
+            .drop("_v", "_bucket", "_inside", "_earlier"))
+
+
+def min_after(df: DataFrame, by: Sequence[str], seq: str, value: Column, bucket: Column,
+              name: str) -> DataFrame:
+    """The smallest ``value`` over later rows (by ``seq``) of the same key, split by buckets."""
+    keys = list(by)
+    marked = df.withColumn("_v", value).withColumn("_bucket", bucket)
+    per_bucket = marked.groupBy(*keys, "_bucket").agg(F.min("_v").alias("_bucket_min"))
+    later = per_bucket.withColumn("_later", F.min("_bucket_min").over(
+        Window.partitionBy(*keys).orderBy(F.col("_bucket").desc())
+        .rowsBetween(Window.unboundedPreceding, -1))).select(*keys, "_bucket", "_later")
+    inside = F.min("_v").over(Window.partitionBy(*keys, "_bucket").orderBy(F.col(seq).desc())
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    return (_join_on(marked.withColumn("_inside", inside), later, [*keys, "_bucket"], "left")
+            .withColumn(name, F.least("_inside", "_later"))
+            .drop("_v", "_bucket", "_inside", "_later"))
