@@ -292,3 +292,18 @@ SELECT * FROM books
 WHERE title = (SELECT title FROM books ORDER BY _id DESC LIMIT 1)
 ORDER BY _id LIMIT 1
 """
+
+
+def book_text_search_indexed(spark: SparkSession, data_dir: str, query: str = "Road") -> DataFrame:
+    """The whole-word search answered through the postings table instead of a scan.
+
+    The index is built and written once; the search reads only the postings
+    of the query's terms and semi-joins back to the books.
+    """
+    books = _books(spark, data_dir)
+    postings = write_and_read(spark, search.build_text_index(books, "_id", TEXT_FIELDS),
+                              "book_text_index")
+    return search.text_search(books, postings, query, "_id").select("_id", "title")
+
+
+BOOK_TEXT_SEARCH_INDEXED_SQL = BOOK_TEXT_SEARCH_ROAD_SQL

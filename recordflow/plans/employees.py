@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions import rules
 from recordflow.functions.arithmetic import four_operations, money
+from recordflow.functions.procedures import register_update_value
 from recordflow.functions.text import derive_email, plain_number, render_line
 from recordflow.operators.joins import flag_parent, lookup_exactly_one
 from recordflow.operators.mutations import delete_where, update_where
@@ -433,3 +434,12 @@ SELECT b.department_id, d.department_name, CAST(count(*) AS BIGINT) AS n_employe
 FROM b LEFT JOIN departments d ON b.department_id = d.department_id
 GROUP BY b.department_id, d.department_name
 """
+
+
+def add_ten_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The add-10 procedure as a registered SQL function, applied over the salary column."""
+    name = register_update_value(spark)
+    return _employees(spark, data_dir).selectExpr("employee_id", f"{name}(salary) AS value")
+
+
+ADD_TEN_SQL_FUNCTION_SQL = ADD_TEN_SQL
