@@ -46,7 +46,8 @@ def operation_name(op: Column | str = "op") -> Column:
 def audit_trail(changes: DataFrame, field: str) -> DataFrame:
     """New and old value of one field, user, time and operation name per change."""
     return changes.select(
-        "seq", F.col(f"after.{field}").alias("new_value"), F.col(f"before.{field}").alias("old_value"),
+        "seq", F.col(f"after.{field}").alias("new_value"),
+        F.col(f"before.{field}").alias("old_value"),
         "actor", F.col("ts").alias("changed_at"), operation_name().alias("operation"))
 
 

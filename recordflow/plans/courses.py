@@ -94,16 +94,17 @@ WHERE NOT coalesce(list_contains(studentsEnrolled, 2), false)
 
 def _enrolments(courses: DataFrame) -> DataFrame:
     """Distinct ``(course_id, student_id)`` pairs; repeats inside one list count once."""
-    return courses.select(F.col("_id").alias("course_id"),
-                          F.explode(F.array_distinct(F.col("studentsEnrolled"))).alias("student_id")) \
+    ids = F.explode(F.array_distinct(F.col("studentsEnrolled"))).alias("student_id")
+    return courses.select(F.col("_id").alias("course_id"), ids) \
         .filter(F.col("student_id").isNotNull())
 
 
 def course_enrolment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course: list length, enrolled students that exist, and their mean math score."""
     courses = _courses(spark, data_dir)
-    listed = courses.select("_id", F.when(F.col("studentsEnrolled").isNull(), F.lit(0))
-                            .otherwise(F.size(F.col("studentsEnrolled"))).cast("bigint").alias("n_listed"))
+    enrolled = F.col("studentsEnrolled")
+    n_listed = F.when(enrolled.isNull(), F.lit(0)).otherwise(F.size(enrolled))
+    listed = courses.select("_id", n_listed.cast("bigint").alias("n_listed"))
     students = _students(spark, data_dir).select(F.col("_id").alias("student_id"),
                                                  F.col("scores.math").alias("math"))
     present = _enrolments(courses).join(students, "student_id")

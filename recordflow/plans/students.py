@@ -34,7 +34,8 @@ def _name_param(students: DataFrame, name: str | None) -> Column:
 
 
 def _flat(df: DataFrame, *cols: str) -> DataFrame:
-    exprs = {"math": F.col("scores.math").alias("math"), "science": F.col("scores.science").alias("science")}
+    exprs = {"math": F.col("scores.math").alias("math"),
+             "science": F.col("scores.science").alias("science")}
     return df.select(*[exprs.get(c, F.col(c)) for c in cols])
 
 
@@ -89,7 +90,8 @@ SELECT _id, scores.math AS math FROM students WHERE scores.math >= 80
 
 def students_math_and_science(spark: SparkSession, data_dir: str) -> DataFrame:
     """Math at least 80 and science below 90."""
-    hits = _students(spark, data_dir).filter((F.col("scores.math") >= 80) & (F.col("scores.science") < 90))
+    pred = (F.col("scores.math") >= 80) & (F.col("scores.science") < 90)
+    hits = _students(spark, data_dir).filter(pred)
     return _flat(hits, "_id", "math", "science")
 
 
@@ -101,7 +103,8 @@ WHERE scores.math >= 80 AND scores.science < 90
 
 def students_young_or_strong_math(spark: SparkSession, data_dir: str) -> DataFrame:
     """Younger than 23, or math at least 85; a null side does not match."""
-    hits = _students(spark, data_dir).filter(matches(F.col("age") < 23) | matches(F.col("scores.math") >= 85))
+    pred = matches(F.col("age") < 23) | matches(F.col("scores.math") >= 85)
+    hits = _students(spark, data_dir).filter(pred)
     return _flat(hits, "_id", "age", "math")
 
 
@@ -113,7 +116,8 @@ WHERE coalesce(age < 23, false) OR coalesce(scores.math >= 85, false)
 
 def students_science_and_math_or_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Science at least 80 and either math below 75 or age above 22."""
-    pred = matches(F.col("scores.science") >= 80) & (matches(F.col("scores.math") < 75) | matches(F.col("age") > 22))
+    pred = matches(F.col("scores.science") >= 80) & (
+        matches(F.col("scores.math") < 75) | matches(F.col("age") > 22))
     return _flat(_students(spark, data_dir).filter(pred), "_id", "age", "math", "science")
 
 
