@@ -16,14 +16,20 @@ exact serial result as a fixed point:
    never refuse; their transfers are ``ok`` without any ordering work.
    Busy clearing accounts are typically of this kind, which takes the
    hottest keys out of the ordered step.
-2. For the other accounts, each round folds every account's debits in
-   ``seq`` order together with the credits accepted in the previous round
-   (rows shuffled by account and sorted by ``seq``, streamed through a
-   small Arrow-batched fold that keeps only the running balance).
+2. For the other accounts, each round folds debits in ``seq`` order
+   together with the credits accepted in the previous round.  The fold unit
+   is an account's chunk of ``seq`` values, so an account holding a large
+   share of all transfers is spread over many tasks.  A chunk starts from
+   the account's starting balance plus the net amount that the previous
+   round accepted for it in earlier chunks (an aggregate per chunk and a
+   prefix sum over the small chunk table).  Rows are shuffled by (account,
+   chunk), sorted by ``seq`` and streamed through a small Arrow-batched fold
+   that keeps only the running balance.
 3. Rounds repeat until the accepted set stops changing.  If all decisions
-   before some transfer are right, the next round decides it right too, so
-   the correct prefix grows every round and the fixed point is the serial
-   result.  Each round is checkpointed to the shared folder to cut lineage.
+   before some transfer are right, the next round starts its chunk from the
+   right balance and decides it right too, so the correct prefix grows every
+   round and the fixed point is the serial result.  Each round is
+   checkpointed to the shared folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -32,9 +38,10 @@ import logging
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.ordering import seq_bucket
 from recordflow.session import ensure_checkpoint_dir
 
 OK = "ok"
@@ -67,14 +74,14 @@ def classify_static(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running balance per account over rows sorted by (acc, seq); emits debit decisions.
+    """Running balance per (account, chunk) over rows sorted by seq; emits debit decisions.
 
-    Only the current account and its balance are kept between rows, so an
-    account's events stream through without being gathered in memory.
+    Only the current unit and its balance are kept between rows, so a unit's
+    events stream through without being gathered in memory.
     """
     current, balance = None, 0
     for pdf in batches:
-        accs = pdf["acc"].tolist()
+        accs = list(zip(pdf["acc"].tolist(), pdf["chunk"].tolist()))
         kinds = pdf["kind"].tolist()
         cents = pdf["cents"].tolist()
         inits = pdf["init"].tolist()
@@ -96,15 +103,42 @@ def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "ok": pd.Series(out_ok, dtype="bool")})
 
 
-def _decide_round(debits: DataFrame, credits: DataFrame, partitions: int) -> DataFrame:
+def _decide_round(debits: DataFrame, credits: DataFrame, moves: DataFrame, chunk_width: int,
+                  partitions: int) -> DataFrame:
     events = debits.unionByName(credits)
-    ordered = events.repartition(partitions, "acc").sortWithinPartitions("acc", "seq")
+    offsets = _chunk_offsets(moves, events.select("acc", "chunk").distinct(), chunk_width)
+    started = (events.join(offsets, ["acc", "chunk"], "left")
+               .withColumn("init", F.col("init") + F.coalesce(F.col("_offset"), F.lit(0)))
+               .drop("_offset"))
+    ordered = started.repartition(partitions, "acc", "chunk") \
+        .sortWithinPartitions("acc", "chunk", "seq")
     return ordered.mapInPandas(_fold, "seq long, ok boolean")
 
 
-def settle(accounts: DataFrame, transfers: DataFrame,
-           partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Statuses per transfer and final balances per account, equal to a serial run."""
+def _chunk_offsets(moves: DataFrame, units: DataFrame, chunk_width: int) -> DataFrame:
+    """Per fold unit (account, chunk): the net accepted amount of the account's earlier chunks.
+
+    Every accepted movement of a folded account falls in one of its units, so
+    the prefix over units covers all earlier movements.
+    """
+    legs = moves.select(F.col("src").alias("acc"), "seq", (-F.col("cents")).alias("d")) \
+        .unionByName(moves.select(F.col("dst").alias("acc"), "seq", F.col("cents").alias("d")))
+    per_chunk = legs.groupBy("acc", seq_bucket("seq", chunk_width).alias("chunk")).agg(
+        F.sum("d").alias("_net"))
+    table = units.join(per_chunk, ["acc", "chunk"], "left")
+    earlier = Window.partitionBy("acc").orderBy("chunk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return table.select("acc", "chunk", F.coalesce(F.sum("_net").over(earlier), F.lit(0))
+                        .alias("_offset"))
+
+
+def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = None,
+           chunk_width: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """Statuses per transfer and final balances per account, equal to a serial run.
+
+    ``chunk_width`` is the number of consecutive ``seq`` values that one fold
+    unit of an account covers.
+    """
     spark = accounts.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,15 +158,19 @@ def settle(accounts: DataFrame, transfers: DataFrame,
     folded = marked.filter(~F.col("_rich"))
     debits = folded.select(F.col("src").alias("acc"), F.lit(DEBIT).alias("kind"), "seq",
                            "cents", F.col("src_init").alias("init"),
-                           (F.col("src") == F.col("dst")).alias("self"))
+                           (F.col("src") == F.col("dst")).alias("self"),
+                           seq_bucket("seq", chunk_width).alias("chunk"))
     fold_accounts = debits.select("acc").distinct()
 
-    def credits_from(accepted: DataFrame) -> DataFrame:
-        rows = marked.join(accepted.filter("ok").select("seq"), "seq", "left_semi") \
+    def moves_of(accepted: DataFrame) -> DataFrame:
+        return marked.join(accepted.filter("ok").select("seq"), "seq", "left_semi") \
             .filter(F.col("src") != F.col("dst"))
-        credit_rows = rows.select(F.col("dst").alias("acc"), F.lit(CREDIT).alias("kind"), "seq",
-                                  "cents", F.col("dst_init").alias("init"),
-                                  F.lit(False).alias("self"))
+
+    def credits_from(moves: DataFrame) -> DataFrame:
+        credit_rows = moves.select(F.col("dst").alias("acc"), F.lit(CREDIT).alias("kind"), "seq",
+                                   "cents", F.col("dst_init").alias("init"),
+                                   F.lit(False).alias("self"),
+                                   seq_bucket("seq", chunk_width).alias("chunk"))
         return credit_rows.join(fold_accounts, "acc", "left_semi")
 
     accepted = sure
@@ -140,7 +178,9 @@ def settle(accounts: DataFrame, transfers: DataFrame,
     rounds = 0
     while True:
         rounds += 1
-        new = _decide_round(debits, credits_from(accepted), n).checkpoint(eager=True)
+        moves = moves_of(accepted)
+        new = _decide_round(debits, credits_from(moves), moves, chunk_width, n) \
+            .checkpoint(eager=True)
         if decisions is not None:
             changed = (new.join(decisions.withColumnRenamed("ok", "_prev"), "seq")
                        .filter(F.col("ok") != F.col("_prev")).limit(1).count())

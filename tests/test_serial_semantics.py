@@ -258,3 +258,19 @@ def test_transaction_numbers_split_long_sessions(spark):
     got = {r.seq: r.txn_no for r in numbered.collect()}
     assert got == {s: (s - 1) // 7 for s in range(1, n + 1)}
     assert {r.seq: r.txn_no for r in number_transactions(df).collect()} == got
+
+
+def test_transfers_split_into_small_chunks_match_serial_loop(spark):
+    rng = random.Random(11)
+    accounts = [(i, Decimal(rng.randint(0, 120))) for i in range(1, 7)]
+    transfers = []
+    for seq in range(1, 300):
+        src = 1 if rng.random() < 0.35 else rng.randint(1, 6)   # one account sends a third
+        transfers.append((seq, src, rng.randint(1, 6), Decimal(rng.randint(1, 60))))
+    acc = spark.createDataFrame([(a, b, T0) for a, b in accounts], ACCOUNTS)
+    tr = spark.createDataFrame([(s, a, b, m, T0) for s, a, b, m in transfers], TRANSFERS)
+    want_status, want_bal = serial_transfers(accounts, transfers)
+    for width in (5, 37):
+        status, balances = settle(acc, tr, chunk_width=width)
+        assert dict(status.select("seq", "status").collect()) == want_status
+        assert dict(balances.select("acc_id", "balance").collect()) == want_bal
