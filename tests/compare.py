@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, Decimal):
-        return ("num", format(v.normalize(), "f") if v == v.to_integral_value() or True else v)
+        return ("num", format(v.normalize(), "f"))
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
@@ -49,7 +49,7 @@ def normalized(rows) -> list:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-def oracle_rows(sql: str, data_dir: str) -> tuple[list[str], list]:
+def expected_rows(sql: str, data_dir: str) -> tuple[list[str], list]:
     con = duckdb_connection(data_dir)
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
@@ -58,15 +58,15 @@ def oracle_rows(sql: str, data_dir: str) -> tuple[list[str], list]:
 
 def diff(spark_df, sql: str, data_dir: str, limit: int = 5) -> str | None:
     """None when equal, else a short description of the first differences."""
-    cols, expected = oracle_rows(sql, data_dir)
+    cols, expected = expected_rows(sql, data_dir)
     got = [tuple(r) for r in spark_df.collect()]
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:
-        return f"columns differ: oracle {cols} vs spark {spark_df.columns}"
+        return f"columns differ: sql {cols} vs spark {spark_df.columns}"
     a, b = normalized(got), normalized(expected)
     if a == b:
         return None
     sa, sb = set(a), set(b)
     only_spark = [r for r in a if r not in sb][:limit]
-    only_oracle = [r for r in b if r not in sa][:limit]
-    return (f"rows spark={len(a)} oracle={len(b)}; only in spark: {only_spark}; "
-            f"only in oracle: {only_oracle}")
+    only_sql = [r for r in b if r not in sa][:limit]
+    return (f"rows spark={len(a)} sql={len(b)}; only in spark: {only_spark}; "
+            f"only in sql: {only_sql}")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from recordflow.plans import events
-from tests.compare import oracle_rows
+from tests.compare import expected_rows
 
 
 def test_daily_distinct_actors_within_five_percent(spark, sf001):
     got = {r.day: r.approx_actors for r in events.approx_daily_distinct_actors(spark, sf001)
            .collect()}
-    _, exact = oracle_rows(events.DAILY_DISTINCT_ACTORS_EXACT_SQL, sf001)
+    _, exact = expected_rows(events.DAILY_DISTINCT_ACTORS_EXACT_SQL, sf001)
     assert set(got) == {day for day, _ in exact}
     for day, n in exact:
         assert abs(got[day] - n) <= 0.05 * n
@@ -17,7 +17,7 @@ def test_daily_distinct_actors_within_five_percent(spark, sf001):
 
 def test_session_quantiles_within_two_percent(spark, sf001):
     got = {r.actor: r for r in events.session_duration_quantiles(spark, sf001).collect()}
-    _, exact = oracle_rows(events.SESSION_DURATION_QUANTILES_EXACT_SQL, sf001)
+    _, exact = expected_rows(events.SESSION_DURATION_QUANTILES_EXACT_SQL, sf001)
     assert set(got) == {row[0] for row in exact}
     for actor, n, p50, p90, p99 in exact:
         row = got[actor]
