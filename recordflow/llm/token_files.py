@@ -12,7 +12,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,20 @@ from recordflow.sources.tables import read_table
 WRITER_OPTIONS = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "true",
                   "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
                   "parquet.page.row.count.limit": "1000"}
-_CHUNKS = re.compile(r"\s*\S+|\s+")
+#: Words up to a sign or white space, else all up to white space. Byte-level tokenizers never
+#: join what this separates.
+_CHUNKS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,;:!?]|\Z)|\s*\S+|\s+")
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: White space to Python, but not to Unicode's property; a text with one is encoded whole.
 _UNSURE = re.compile(r"[\x1c-\x1f]")
-_CACHED_WORDS = 1 << 18
+_CACHED_WORDS = 1 << 19
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte: itself if it can be seen, else one from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return "".join(chr(b if b in seen else next(hidden)) for b in range(256))
 
 
 class Encoder(dict):
@@ -40,24 +49,28 @@ class Encoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        t = self.tokenizer
+        self.tokenizer = t = Tokenizer.from_str(definition)
         self.special = [x.content for x in t.get_added_tokens_decoder().values()]
+        self.letters, self.model = _byte_letters(), t.model
         level = str(t.pre_tokenizer)
         self.by_word = (level.startswith("ByteLevel(add_prefix_space=False")
                         and "use_regex=True" in level and t.normalizer is None
                         and t.post_processor is None)
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids
+        if _PLAIN_WORD.fullmatch(word):
+            letters = word.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = self[word] = np.array(ids, np.int32).tobytes()
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
         if self.by_word and not _UNSURE.search(text) and not any(s in text for s in self.special):
-            return np.fromiter(chain.from_iterable(map(self.__getitem__, _CHUNKS.findall(text))),
-                               np.int32)
+            return np.frombuffer(b"".join(map(self.__getitem__, _CHUNKS.findall(text))), np.int32)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
 
