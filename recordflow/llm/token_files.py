@@ -58,14 +58,15 @@ class Encoder(dict):
                         and t.post_processor is None)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
         if _PLAIN_WORD.fullmatch(word):
             letters = word.encode().decode("latin-1").translate(self.letters)
             ids = [t.id for t in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = self[word] = np.array(ids, np.int32).tobytes()
+        packed = np.array(ids, np.int32).tobytes()
+        # Frequent words come early, so a full memory is kept as it is.
+        if len(self) < _CACHED_WORDS:
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> np.ndarray:
