@@ -21,8 +21,7 @@ MOST_BITS = 8.0
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and those that no learned language describes."""
-    found = language.identify(docs.select("*", F.col("text").alias("_read")),
-                              language.learn(docs), text="_read")
+    found = language.identify(docs, language.learn(docs))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < MOST_BITS)
     return found.filter(known).select(*docs.columns)
 

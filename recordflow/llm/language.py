@@ -23,7 +23,7 @@ from recordflow.sources.tables import read_table
 UNDETERMINED = "und"
 #: Bytes put before each text, so that its first letters have a context of their own.
 _START = b"\n\n\n"
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 @dataclass(frozen=True)
