@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 # A search term is a maximal run of Unicode letters, combining marks and decimal digits.
 TERM_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
-# Report formats: day/three-letter month/year with a 24-hour clock, and the clock alone.
-LONG_TIME_FORMAT = "dd/MMM/yyyy HH:mm:ss"
-SHORT_TIME_FORMAT = "HH:mm:ss"
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
 def _col(c: Column | str) -> Column:
@@ -44,12 +42,26 @@ def derive_email(first_name: Column | str, last_name: Column | str) -> Column:
 
 def long_time(ts: Column | str) -> Column:
     """``DD/MON/YYYY HH:MM:SS`` with the month as three upper-case English letters."""
-    return F.upper(F.date_format(_col(ts), LONG_TIME_FORMAT))
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), F.month(_col(ts)))
+    day = F.lpad(F.dayofmonth(_col(ts)).cast("string"), 2, "0")
+    year = F.lpad(F.year(_col(ts)).cast("string"), 4, "0")
+    return F.concat(day, F.lit("/"), month, F.lit("/"), year, F.lit(" "), short_time(ts))
 
 
 def short_time(ts: Column | str) -> Column:
-    """``HH:MM:SS`` on a 24-hour clock with leading zeros."""
-    return F.date_format(_col(ts), SHORT_TIME_FORMAT)
+    """``HH:MM:SS`` on a 24-hour clock with leading zeros.
+
+    A wall-clock time reads the same in every session zone.
+    """
+    parts = (F.lpad(part(_col(ts)).cast("string"), 2, "0") for part in (F.hour, F.minute, F.second))
+    hour, minute, second = parts
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)
+
+
+def wall_seconds(ts: Column | str) -> Column:
+    """Whole seconds from the start of 1970 to a wall-clock time, whatever the session zone."""
+    days = F.datediff(F.to_date(_col(ts)), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(_col(ts)) * 3600 + F.minute(_col(ts)) * 60 + F.second(_col(ts))
 
 
 def fold_case(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import long_time, short_time
+from recordflow.functions.text import long_time, short_time, wall_seconds
 from recordflow.operators.ordering import running_count
 
 # Event names that count as DDL.
@@ -132,7 +132,7 @@ def event_times(events: DataFrame) -> DataFrame:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole-second difference in minutes, rounded half away from zero to 2 places."""
-    seconds = F.timestamp_diff("SECOND", start, end).cast("decimal(20,0)")
+    seconds = (wall_seconds(end) - wall_seconds(start)).cast("decimal(20,0)")
     return F.round(seconds / F.lit(60), 2).cast("decimal(18,2)")
 
 

@@ -146,10 +146,15 @@ def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = N
     candidates = static.filter(F.col("static_status").isNull())
 
     # Accounts that cover every outgoing amount from their starting balance never refuse.
+    # A negative amount takes money from its receiver, so it counts as outgoing there.
     outgoing = candidates.groupBy("src").agg(
         F.sum(F.greatest(F.col("cents"), F.lit(0))).alias("_out"), F.max("src_init")
         .alias("_init"))
-    rich = outgoing.filter(F.col("_init") >= F.col("_out")).select(
+    taken = candidates.filter(F.col("cents") < 0).groupBy(F.col("dst").alias("_from")).agg(
+        F.sum(-F.col("cents")).alias("_taken"))
+    drained = F.col("_out") + F.coalesce("_taken", F.lit(0))
+    rich = outgoing.join(taken, outgoing["src"] == taken["_from"], "left").filter(
+        F.col("_init") >= drained).select(
         F.col("src").alias("acc"), F.lit(True).alias("_rich"))
     marked = candidates.join(rich, candidates["src"] == rich["acc"], "left") \
         .withColumn("_rich", F.coalesce(F.col("_rich"), F.lit(False))).drop("acc") \

@@ -31,7 +31,7 @@ def _with_feed(sql: str) -> str:
 
 def audit_trail(spark: SparkSession, data_dir: str, field: str = "last_name") -> DataFrame:
     """Audit rows: new and old value of one field, user, time and operation name."""
-    return ch.audit_trail(ch.distinct_by_seq(_feed(spark, data_dir)), field)
+    return ch.distinct_by_seq(ch.audit_trail(_feed(spark, data_dir), field))
 
 
 AUDIT_TRAIL_SQL = _with_feed("""
@@ -64,7 +64,7 @@ FROM l WHERE op <> 'D'
 
 def bonus_on_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dated bonus of ten percent of salary for every inserted employee."""
-    return ch.bonus_on_insert(ch.distinct_by_seq(_feed(spark, data_dir)))
+    return ch.distinct_by_seq(ch.bonus_on_insert(_feed(spark, data_dir)))
 
 
 BONUS_ON_INSERT_SQL = _with_feed("""
@@ -76,7 +76,7 @@ FROM c WHERE op = 'I'
 
 def guard_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update checked against the 10,000 salary cap."""
-    return ch.guard_updates(ch.distinct_by_seq(_feed(spark, data_dir)))
+    return ch.distinct_by_seq(ch.guard_updates(_feed(spark, data_dir)))
 
 
 GUARD_SALARY_UPDATES_SQL = _with_feed("""
@@ -88,7 +88,7 @@ FROM c WHERE op = 'U'
 
 def archive_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, names, salary and job of every deleted employee, with who and when."""
-    return ch.archive_deletes(ch.distinct_by_seq(_feed(spark, data_dir)))
+    return ch.distinct_by_seq(ch.archive_deletes(_feed(spark, data_dir)))
 
 
 ARCHIVE_DELETES_SQL = _with_feed("""
@@ -100,7 +100,8 @@ FROM c WHERE op = 'D'
 
 def statement_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows changed by each statement."""
-    return ch.statement_row_counts(ch.distinct_by_seq(_feed(spark, data_dir))).select(
+    return ch.statement_row_counts(ch.distinct_by_seq(
+        _feed(spark, data_dir).select("seq", "stmt_id", "actor", "ts"))).select(
         "stmt_id", "actor", "ts", "n_rows")
 
 
@@ -185,7 +186,10 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 def salary_history_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee: salary changes, first old salary and last new salary."""
-    return ch.salary_history(ch.distinct_by_seq(_feed(spark, data_dir)))
+    updates = _feed(spark, data_dir).filter(F.col("op") == "U").select(
+        "seq", "op", "employee_id", *[F.struct(F.col(f"{image}.salary").alias("salary")).alias(image)
+                                      for image in ("before", "after")])
+    return ch.salary_history(ch.distinct_by_seq(updates))
 
 
 SALARY_HISTORY_PER_EMPLOYEE_SQL = _with_feed("""
@@ -208,10 +212,10 @@ def insert_new_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = read_table(spark, data_dir, "employees").select(
         "employee_id", *cols, F.lit("existing").alias("origin"),
         F.lit(None).cast("bigint").alias("src_seq"))
-    hires = ch.distinct_by_seq(_feed(spark, data_dir)).filter(F.col("op") == "I").select(
+    hires = _feed(spark, data_dir).filter(F.col("op") == "I").select(
         "employee_id", *[F.col(f"after.{c}").alias(c) for c in cols],
         F.lit("inserted").alias("origin"), F.col("seq").alias("src_seq"))
-    return existing.unionByName(hires)
+    return existing.unionByName(hires.dropDuplicates(["src_seq"]))
 
 
 INSERT_NEW_HIRES_SQL = _with_feed("""
@@ -248,12 +252,12 @@ def emp_dept_view_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     ``IT_PROG`` and hire date = change time.  Created departments, added
     employees and rejected rows are written.
     """
-    rows = ch.distinct_by_seq(_feed(spark, data_dir)).filter(F.col("op") == "I").select(
+    rows = _feed(spark, data_dir).filter(F.col("op") == "I").select(
         "seq", "employee_id", F.col("after.first_name").alias("first_name"),
         F.col("after.last_name").alias("last_name"), F.col("after.salary").alias("salary"),
         F.col("after.department_id").alias("department_id"), "ts")
-    rows = rows.withColumn("department_name",
-                           F.concat(F.lit("Dept "), F.col("department_id").cast("string")))
+    rows = ch.distinct_by_seq(rows).withColumn("department_name",
+                                               F.concat(F.lit("Dept "), F.col("department_id").cast("string")))
     accepted = rows.filter(F.col("department_id").isNotNull())
     depts = read_table(spark, data_dir, "departments").select("department_id")
     created = (accepted.join(depts, "department_id", "left_anti")

@@ -122,8 +122,9 @@ def ddl_event_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     drops = flagged.filter((F.col("event") == "DROP") & F.col("allowed")).select(
         F.col("obj_name").alias("object_name"), F.col("obj_type").alias("object_type"),
         F.col("actor").alias("dropped_by"), F.col("ts").alias("dropped_on"))
-    fits, refused = split_by_fit(drops, ev.DROP_LOG_LENGTHS)
-    write_typed_table(spark, fits, f"{out}/drop_log", ev.DROP_LOG_LENGTHS)
+    lengths = {c: ev.DROP_LOG_LENGTHS[c] for c in ("object_name", "object_type")}
+    fits, refused = split_by_fit(drops, lengths)
+    write_typed_table(spark, fits, f"{out}/drop_log", lengths)
     write_table(refused, f"{out}/drop_log_refused")
     return flagged.select("seq", "event", "actor", "obj_owner", "obj_name", "allowed",
                           "error_code")

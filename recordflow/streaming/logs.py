@@ -1,46 +1,59 @@
-"""Stateless log streams: audit rows, failed logins and DDL policy flags.
-
-Each is the batch operator applied to a stream, after dropping repeated
-deliveries within the watermark: a copy shares ``seq`` and event time with
-its original, so it is recognised while the original is still held, and a
-copy arriving later than the allowed delay is behind the watermark and
-dropped.  The delay must exceed the lateness of real rows, or they would
-be dropped too.
+"""Log streams: audit rows, failed logins and DDL policy flags, each ``seq`` exactly once.
+
+Rows may arrive any time late and more than once.  Each micro-batch drops
+copies and rows already in the sink, then appends the rest.  A copy has its
+original's time, so only the sink's partitions for the dates of the batch are
+read.  A batch that is tried again finds what its first attempt wrote, so
+nothing is lost or doubled after a failure.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import changes as ch
 from recordflow.operators import events as ev
-from recordflow.streaming.sources import with_event_time
-
-DEFAULT_DELAY = "7 hours"
-
-
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop rows whose ``seq`` was already seen within the watermark delay."""
-    timed = with_event_time(stream).withWatermark("event_time", delay)
-    return timed.dropDuplicatesWithinWatermark(["seq"])
 
 
-def audit_stream(changes: DataFrame, field: str = "last_name",
-                 delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Continuous audit rows from a change-feed stream."""
-    return ch.audit_trail(deduplicated(changes, delay), field)
+def audit_rows(changes: DataFrame, field: str = "last_name") -> DataFrame:
+    """Audit rows of a change feed with the date of the change."""
+    return ch.audit_trail(changes, field).withColumn("log_date", F.to_date("changed_at"))
 
 
-def failed_login_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Continuous failed-login rows (wrong password) from an event stream."""
-    wanted = events.filter((F.col("event") == "SERVERERROR")
-                           & (F.col("error_code") == ev.BAD_PASSWORD))
-    return ev.failed_logins(deduplicated(wanted, delay))
+def failed_login_rows(events: DataFrame) -> DataFrame:
+    """Logins that failed for a wrong password, with their date."""
+    return ev.failed_logins(events).withColumn("log_date", F.to_date("attempt_time"))
 
 
-def ddl_flag_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Continuous rows for DDL events that break the off-hours ALTER or protected DROP policy."""
-    flagged = ev.ddl_policies(deduplicated(events.filter(ev.is_ddl()), delay))
+def ddl_flag_rows(events: DataFrame) -> DataFrame:
+    """DDL events that break the off-hours ALTER or protected DROP policy, with their date."""
+    flagged = ev.ddl_policies(events.filter(ev.is_ddl()))
     return flagged.filter(~F.col("allowed")).select(
-        "seq", "event", "actor", "obj_owner", "obj_name", "error_code")
+        "seq", "event", "actor", "obj_owner", "obj_name", "error_code",
+        F.to_date("ts").alias("log_date"))
+
+
+def start_log_stream(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], sink: str,
+                     checkpoint: str) -> StreamingQuery:
+    """Write ``rows`` of everything that has arrived to ``sink``, by ``log_date``, and stop.
+
+    Start it again with the same folders to go on with what has arrived since.
+    """
+    spark, schema = stream.sparkSession, rows(stream).schema
+    spark.createDataFrame([], schema).write.mode("append").parquet(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = rows(batch).dropDuplicates(["seq"]).persist()
+        dates = [r.log_date for r in found.select("log_date").distinct().collect()]
+        known = spark.read.schema(schema).parquet(sink).filter(
+            F.col("log_date").isNull() | F.col("log_date").isin(dates)).select("seq")
+        (found.join(known, "seq", "left_anti").select(*schema.names)
+         .write.mode("append").partitionBy("log_date").parquet(sink))
+        found.unpersist()
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-EPOCH = "1970-01-01 00:00:00"
+from recordflow.functions.text import wall_seconds
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -24,14 +24,9 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def epoch_seconds(ts: str = "ts") -> F.Column:
-    """Seconds since 1970 of a wall-clock time, read as UTC."""
-    return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit(EPOCH)), F.col(ts))
-
-
 def with_event_time(df: DataFrame, ts: str = "ts", name: str = "event_time") -> DataFrame:
     """Add an event-time instant for watermarks, derived from a wall-clock column."""
-    return df.withColumn(name, F.timestamp_seconds(epoch_seconds(ts)))
+    return df.withColumn(name, F.timestamp_seconds(wall_seconds(ts)))
 
 
 def append_to(df: DataFrame, sink: str, checkpoint: str,

@@ -43,3 +43,11 @@ def test_positions_do_not_use_a_single_partition(spark):
             assert "HashAggregate(keys=[_pid" in lines[i + 1]
     got = [r.id for r in numbered.orderBy("position").collect()]
     assert got == [r.id for r in df.orderBy("k", "id").collect()]
+
+
+@pytest.mark.parametrize("job", [
+    changes.bonus_on_insert, changes.guard_salary_updates, changes.archive_deletes,
+    changes.salary_history_per_employee, changes.insert_new_hires,
+], ids=lambda f: f.__name__)
+def test_change_jobs_filter_in_the_scan(spark, sf001, job):
+    assert "EqualTo(op," in _plan(job(spark, sf001))

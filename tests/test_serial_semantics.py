@@ -73,9 +73,17 @@ def test_transfer_chain_funds_later_debits(spark):
     assert got_bal == want_bal
 
 
+def test_negative_amount_takes_from_its_receiver(spark):
+    status, balances = _run_transfers(
+        spark, [(1, Decimal(100)), (2, Decimal(50))],
+        [(1, 2, 1, Decimal(-80)), (2, 1, 2, Decimal(90))])
+    assert status == {1: "ok", 2: "insufficient_balance"}
+    assert balances == {1: Decimal(20), 2: Decimal(130)}
+
+
 def test_transfers_random_cases_match_serial_loop(spark):
     rng = random.Random(7)
-    for _ in range(3):
+    for lowest in (0, 0, -60, -150):
         n_acc = 12
         accounts = [(i, None if rng.random() < 0.05 else Decimal(rng.randint(0, 300)))
                     for i in range(1, n_acc + 1)]
@@ -84,7 +92,7 @@ def test_transfers_random_cases_match_serial_loop(spark):
         for seq in range(1, 200):
             src = rng.choice([None, 99] + list(range(1, n_acc + 1)) * 3)
             dst = rng.choice([None, 98] + list(range(1, n_acc + 1)) * 3)
-            amount = None if rng.random() < 0.02 else Decimal(rng.randint(0, 150))
+            amount = None if rng.random() < 0.02 else Decimal(rng.randint(lowest, 150))
             transfers.append((seq, src, dst, amount))
         got_status, got_bal = _run_transfers(spark, accounts, transfers)
         want_status, want_bal = serial_transfers(accounts, transfers)

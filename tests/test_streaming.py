@@ -10,11 +10,12 @@ import os
 import shutil
 from decimal import Decimal
 
-from recordflow.operators.changes import audit_trail, distinct_by_seq, sync_replica
-from recordflow.sources.tables import EMP_CHANGES
-from recordflow.streaming.logs import audit_stream
+from recordflow.operators.changes import distinct_by_seq, sync_replica
+from recordflow.sources.tables import EMP_CHANGES, SYS_EVENTS
+from recordflow.streaming.logs import (audit_rows, ddl_flag_rows, failed_login_rows,
+                                       start_log_stream)
 from recordflow.streaming.replica import replica_view, start_replica_stream
-from recordflow.streaming.sources import append_to, read_file_stream
+from recordflow.streaming.sources import read_file_stream
 
 T0 = dt.datetime(2026, 2, 1, 9, 0, 0)
 
@@ -34,27 +35,37 @@ def _rows():
     return rows
 
 
-def _land(spark, rows, folder, name):
+def _land(spark, rows, folder, name, schema=EMP_CHANGES):
     tmp = f"{folder}/_{name}"
-    spark.createDataFrame(rows, EMP_CHANGES).coalesce(1).write.parquet(tmp)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
     os.makedirs(f"{folder}/landing", exist_ok=True)
     shutil.copyfile(f"{tmp}/{part}", f"{folder}/landing/{name}.parquet")
 
 
-def test_audit_stream_survives_restart_and_copies(spark, scratch):
+def test_log_streams_keep_late_rows_and_drop_copies(spark, scratch):
     rows = _rows()
-    _land(spark, rows[:15], scratch, "a")
-    _land(spark, rows[10:15], scratch, "b")          # repeated delivery
-    sink, cp = f"{scratch}/sink", f"{scratch}/cp"
-    stream = read_file_stream(spark, f"{scratch}/landing", EMP_CHANGES)
-    append_to(audit_stream(stream), sink, cp).awaitTermination()
-    _land(spark, rows[15:], scratch, "c")
-    stream = read_file_stream(spark, f"{scratch}/landing", EMP_CHANGES)
-    append_to(audit_stream(stream), sink, cp).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
-    batch = audit_trail(spark.createDataFrame(rows, EMP_CHANGES), "last_name")
-    assert got == sorted(tuple(r) for r in batch.collect())
+    late = (*rows[3][:7], T0 - dt.timedelta(hours=48))
+    rows = [*rows[:3], *rows[4:], late]
+    batches = [rows[:15], rows[10:15], rows[15:], [late, rows[0]]]
+    events = [[(r[0], r[7], "ANN", "SERVERERROR", None, None, None, 1017, "t") for r in batch] +
+              [(100 + r[0], r[7], "ANN", "DROP", "TABLE", "HR", "AUDIT_LOG", None, "t") for r in batch]
+              for batch in batches]
+    whole = [r for batch in events for r in batch]
+    for name, schema, parts, job, all_rows in (
+            ("audit", EMP_CHANGES, batches, audit_rows, rows),
+            ("logins", SYS_EVENTS, events, failed_login_rows, whole),
+            ("flags", SYS_EVENTS, events, ddl_flag_rows, whole)):
+        folder = f"{scratch}/{name}"
+        for i, part in enumerate(parts):
+            _land(spark, part, folder, f"f{i}", schema)
+            if i != 1:  # two files wait for the second start
+                stream = read_file_stream(spark, f"{folder}/landing", schema)
+                start_log_stream(stream, job, f"{folder}/sink", f"{folder}/cp").awaitTermination()
+        batch = job(distinct_by_seq(spark.createDataFrame(all_rows, schema)))
+        got = spark.read.parquet(f"{folder}/sink").select(*batch.columns).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+        assert len(got) == 40
 
 
 def test_replica_stream_equals_batch_sync(spark, scratch):
