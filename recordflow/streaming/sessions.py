@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recordflow.streaming.logs import DEFAULT_DELAY
-from recordflow.streaming.sources import epoch_seconds, with_event_time
+from recordflow.functions.text import wall_seconds
+from recordflow.streaming.sources import with_event_time
 
+#: How late an event may arrive and still be paired in its place.
+DEFAULT_DELAY = "7 hours"
 HEARTBEAT = "HEARTBEAT"
 
 SESSION_SCHEMA = ("logon_seq long, actor string, logon_time timestamp_ntz, "
@@ -103,7 +105,7 @@ def session_stream(events: DataFrame, delay: str = DEFAULT_DELAY,
     """Closed sessions from a stream of the event log, each emitted once."""
     timed = with_event_time(events).withWatermark("event_time", delay)
     wanted = timed.filter(F.col("event").isin("LOGON", "LOGOFF", HEARTBEAT)).select(
-        "actor", "seq", "event", (epoch_seconds("ts") * 1000).alias("ms"), "event_time")
+        "actor", "seq", "event", (wall_seconds("ts") * 1000).alias("ms"), "event_time")
     return wanted.groupBy("actor").applyInPandasWithState(
         _pairing(None if forget_after_days is None else forget_after_days * 86_400_000),
         SESSION_SCHEMA, STATE_SCHEMA, "append",
