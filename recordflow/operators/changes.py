@@ -126,6 +126,22 @@ def last_change_per_key(changes: DataFrame, key: str, order: Sequence[str] = ("s
             .select(key, F.col("_last.op").alias("op"), F.col("_last._img").alias(image)))
 
 
+def compact_changes(changes: DataFrame, key: str) -> DataFrame:
+    """One change per key that has the effect of all its changes.
+
+    ``op`` is ``D`` if the latest change deletes, else ``I`` if the earliest one
+    inserts, else ``U``; ``after`` is the latest image, null for ``D``.
+    """
+    ends = changes.groupBy(key).agg(
+        F.max(F.struct("seq", "op", "after")).alias("_last"),
+        F.min(F.struct("seq", "op")).alias("_first"), F.count(F.lit(1)).alias("n_changes"))
+    deleted = F.col("_last.op") == "D"
+    return ends.select(
+        key, F.when(deleted, "D").when(F.col("_first.op") == "I", "I").otherwise("U").alias("op"),
+        F.col("_last.seq").alias("last_seq"), "n_changes",
+        F.when(~deleted, F.col("_last.after")).alias("after"))
+
+
 def sync_replica(replica: DataFrame, changes: DataFrame, key: str,
                  order: Sequence[str] = ("seq",), image: str = "after") -> DataFrame:
     """Apply inserts, updates and deletes to a replica keyed by ``key``.

@@ -7,15 +7,15 @@ enforce by raising are reported as data: ``allowed`` and ``error_code``.
 
 Sessions pair each actor's logons with the next logoff.  The pairing needs
 a running count per actor; since one actor may hold a large share of the
-log, the count is computed per (actor, day) and shifted by the totals of
-earlier days, so no actor is ever gathered into one task.
+log, the count is computed per (actor, hour) and shifted by the totals of
+earlier hours, so no actor is ever gathered into one task.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import long_time, short_time, wall_seconds
@@ -136,6 +136,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.round(seconds / F.lit(60), 2).cast("decimal(18,2)")
 
 
+def time_bucket(ts: Column | str, seconds: int = 3600) -> Column:
+    """Number of the fixed stretch of wall-clock time that holds ``ts``."""
+    return F.floor(wall_seconds(ts) / F.lit(seconds)).cast("long")
+
+
 def sessionize(events: DataFrame) -> DataFrame:
     """The user activity log: one row per logon, closed by the actor's next logoff.
 
@@ -147,13 +152,13 @@ def sessionize(events: DataFrame) -> DataFrame:
 
     Logons between the k-th and (k+1)-th logoff of an actor form group k and
     are closed together by logoff k+1, so the job needs only a running count
-    of logoffs (split by day for hot actors), one aggregate per group and
+    of logoffs (split by hour for hot actors), one aggregate per group and
     two equi-joins.
     """
     ev = events.filter(F.col("event").isin("LOGON", "LOGOFF")).select("seq", "ts", "actor",
                                                                       "event")
     counted = running_count(ev, ["actor"], [F.col("ts"), F.col("seq")],
-                            F.col("event") == "LOGOFF", F.to_date("ts"), "_offs_before")
+                            F.col("event") == "LOGOFF", time_bucket("ts"), "_offs_before")
     logons = counted.filter(F.col("event") == "LOGON").select(
         F.col("seq").alias("logon_seq"), "actor", F.col("ts").alias("logon_time"),
         F.col("_offs_before").alias("_grp"))
@@ -192,18 +197,97 @@ def session_totals(session_log: DataFrame) -> DataFrame:
         F.sum("duration_minutes").cast("decimal(28,2)").alias("total_minutes"))
 
 
-def session_duration_quantiles(session_log: DataFrame, accuracy: int = 100000) -> DataFrame:
+def session_duration_quantiles(session_log: DataFrame, error: float = 0.01) -> DataFrame:
     """Per actor: closed sessions and estimated median, 90th and 99th percentile length.
 
-    ``percentile_approx`` keeps a bounded sketch per actor and merges partial
-    sketches across tasks; ``accuracy`` bounds the rank error at 1/accuracy.
+    Lengths are counted in bands whose ends differ by the factor ``1 + error``,
+    so an estimate is never off by more than that share of the exact value,
+    however large the group or wide the gaps.  Zero has its own band.  An actor
+    has at most a few thousand bands.
+    """
+    minutes = F.col("duration_minutes").cast("double")
+    band = F.when(minutes > 0, F.floor(F.log(minutes) / F.log(F.lit(1 + error))))
+    bands = (session_log.filter(minutes.isNotNull())
+             .groupBy("actor", band.alias("_band"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.max(minutes).alias("_top")))
+    actor = Window.partitionBy("actor")
+    ranked = bands.select(
+        "actor", "_top", F.sum("_n").over(actor).alias("_total"),
+        F.sum("_n").over(actor.orderBy(F.col("_band").asc_nulls_first())).alias("_upto"))
+    return ranked.groupBy("actor").agg(
+        F.max("_total").alias("n_sessions"),
+        *[F.min(F.when(F.col("_upto") * 100 >= F.col("_total") * p, F.col("_top"))).alias(f"p{p}")
+          for p in (50, 90, 99)])
+
+
+def daily_peak_sessions(session_log: DataFrame, last_time: DataFrame) -> DataFrame:
+    """Per calendar day: the most sessions open at once and the first time they were.
+
+    ``last_time`` holds the end of the log in one row and one column.  Openings
+    and closings are netted per second, so a day has at most 86,400 rows to add
+    up however many sessions it saw, and a session that ends as another begins
+    doesn't overlap it.
+    """
+    steps = session_log.select(F.col("logon_time").alias("at"), F.lit(1).alias("step")).unionAll(
+        session_log.filter(F.col("logoff_time").isNotNull())
+        .select("logoff_time", F.lit(-1)))
+    end = F.to_date(F.col(last_time.columns[0]))
+    days = (session_log.agg(F.to_date(F.min("logon_time")).alias("_first"))
+            .join(F.broadcast(last_time))
+            .select(F.explode(F.sequence("_first", end)).alias("_day")))
+    # Every day starts with a row at midnight, which holds the sessions begun before.
+    midnights = days.select(F.col("_day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("step"))
+    net = steps.unionAll(midnights).groupBy("at").agg(F.sum("step").alias("step")) \
+        .withColumn("day", F.to_date("at"))
+    carried = net.groupBy("day").agg(F.sum("step").alias("_net")).select(
+        F.col("day").alias("_d"), (F.sum("_net").over(Window.orderBy("day")) - F.col("_net"))
+        .alias("_before"))
+    within = Window.partitionBy("day").orderBy("at")
+    levels = net.withColumn("_inner", F.sum("step").over(within)) \
+        .join(carried, F.col("day") == F.col("_d")) \
+        .withColumn("_open", F.col("_before") + F.col("_inner"))
+    return levels.groupBy("day").agg(
+        F.max("_open").alias("peak_sessions"),
+        F.min_by("at", F.struct(-F.col("_open"), F.col("at"))).alias("peak_at"))
+
+
+def failed_login_bursts(failed: DataFrame, least: int = 5, window_seconds: int = 600) -> DataFrame:
+    """Runs of failed logins in which ``least`` or more fall within one window of time.
+
+    Two failures of one actor are linked when some stretch of ``window_seconds``,
+    both ends included, holds them and at least ``least`` failures in all; a burst
+    is everything linked, directly or through others.  Each stretch of ``least``
+    failures in a row that is short enough links its members, so a look at the
+    neighbours settles each failure.
+
+    An actor's failures are split by fixed stretches of time.  Failures within one
+    window of a stretch's ends are copied into the next one as context, so a
+    guessing attack on one account spreads over many tasks.  Expects ``seq``,
+    ``username`` and ``attempt_time``; ``least`` must be 2 or more.
     """
-    closed = session_log.filter(F.col("duration_minutes").isNotNull()).withColumn(
-        "_d", F.col("duration_minutes").cast("double"))
-    q = F.percentile_approx("_d", [0.5, 0.9, 0.99], accuracy)
-    return (closed.groupBy("actor").agg(F.count(F.lit(1)).alias("n_sessions"), q.alias("_q"))
-            .select("actor", "n_sessions", F.col("_q")[0].alias("p50"),
-                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+    if least < 2:
+        raise ValueError("a burst needs two failures or more")
+    width = max(3600, window_seconds)
+    at = wall_seconds("attempt_time")
+    home = F.floor(at / width)
+    spread = failed.select(
+        "seq", F.col("username").alias("actor"), "attempt_time", at.alias("_at"),
+        home.alias("_home"),
+        F.explode(F.sequence(F.floor((at - window_seconds) / width),
+                             F.floor((at + window_seconds) / width))).alias("_part"))
+    order = Window.partitionBy("actor", "_part").orderBy("_at", "seq")
+    short = F.coalesce(F.lead("_at", least - 1).over(order) - F.col("_at") <= window_seconds,
+                       F.lit(False))
+    marked = (spread.withColumn("_short", short)
+              .withColumn("_linked", F.coalesce(
+                  F.max("_short").over(order.rowsBetween(1 - least, -1)), F.lit(False)))
+              .filter(F.col("_part") == F.col("_home"))
+              .filter(F.col("_short") | F.col("_linked")))
+    numbered = running_count(marked, ["actor"], [F.col("_at"), F.col("seq")], ~F.col("_linked"),
+                             F.col("_home"), "_burst", inclusive=True)
+    return numbered.groupBy("actor", "_burst").agg(
+        F.min("attempt_time").alias("started_at"), F.max("attempt_time").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_failed")).drop("_burst")
 
 
 def approx_daily_distinct(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.operators.ordering import with_position
 from recordflow.operators.query import find_first, matches
+from recordflow.sources.sinks import write_and_read
 
 
 class Mutation(NamedTuple):
@@ -62,6 +64,80 @@ def delete_where(df: DataFrame, pred: Column) -> Mutation:
     return Mutation(df.filter(~hit), df.filter(hit))
 
 
+class Statement(NamedTuple):
+    """One set-based change: an update if it assigns columns, else a delete."""
+
+    where: Column
+    assignments: Mapping[str, Column] | None = None
+
+
+class StatementRun(NamedTuple):
+    """The changed table, its changed rows, and one row per statement."""
+
+    table: DataFrame
+    changes: DataFrame
+    statements: DataFrame
+
+
+def run_statements(table: DataFrame, statements: Sequence[Statement],
+                   refuse: Column | None = None) -> StatementRun:
+    """Run statements in order, each on the table as the earlier ones left it.
+
+    An update that would leave any matched row with ``refuse`` true (a condition
+    on the new values) is refused whole; deletes are not checked.  Every row
+    carries its own log of changes, so the table is read once and written once.
+    ``changes`` has ``stmt_id`` (from 1), ``op`` and the whole rows ``before`` and
+    ``after``; ``statements`` has ``stmt_id``, ``op``, ``accepted`` and ``n_rows``,
+    zero included.
+    """
+    spark, cols = table.sparkSession, table.columns
+    entry = T.StructType([T.StructField("stmt_id", T.LongType()), T.StructField("op", T.StringType()),
+                          T.StructField("before", table.schema),
+                          T.StructField("after", table.schema)])
+    state = table.withColumns({"_log": F.array().cast(T.ArrayType(entry)), "_gone": F.lit(False)})
+    outcomes = []
+    for number, (where, assignments) in enumerate(statements, 1):
+        hit = ~F.col("_gone") & matches(where)
+        op = "D" if assignments is None else "U"
+        values = {c: v.cast(table.schema[c].dataType) for c, v in (assignments or {}).items()}
+        after = [values.get(c, F.col(c)).alias(c) for c in cols]
+        refused = (refuse is not None and op == "U"
+                   and not state.filter(hit).select(*after).filter(matches(refuse)).isEmpty())
+        outcomes.append((number, op, not refused))
+        if refused:
+            continue
+        change = F.struct(F.lit(number), F.lit(op), F.struct(*cols),
+                          F.struct(*after) if op == "U" else F.lit(None)).cast(entry)
+        state = state.withColumns({
+            "_log": F.when(hit, F.concat("_log", F.array(change))).otherwise(F.col("_log")),
+            "_gone": F.col("_gone") | (hit if op == "D" else F.lit(False)),
+            **{c: F.when(hit, v).otherwise(F.col(c)) for c, v in values.items()}})
+    stored = write_and_read(spark, state, "statement_run")
+    changes = stored.select(F.inline("_log"))
+    counts = changes.groupBy("stmt_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    ran = spark.createDataFrame(outcomes, "stmt_id long, op string, accepted boolean")
+    return StatementRun(stored.filter(~F.col("_gone")).select(*cols), changes,
+                        ran.join(counts, "stmt_id", "left").fillna(0, ["n_rows"]))
+
+
+def change_feed(changes: DataFrame, key: str, image: Sequence[str], actor: Column | None = None,
+                ts: Column | None = None) -> DataFrame:
+    """Changed rows as a feed that row triggers and replicas read.
+
+    ``seq`` numbers the changes by statement, then key.  Actor and time are the
+    current ones unless given.
+    """
+    def part(row: str) -> Column:
+        return F.when(F.col(row).isNotNull(), F.struct(*[F.col(f"{row}.{c}") for c in image]))
+
+    rows = changes.select("stmt_id", "op", F.coalesce(f"before.{key}", f"after.{key}").alias(key),
+                          part("before").alias("before"), part("after").alias("after"))
+    return with_position(rows, [F.col("stmt_id"), F.col(key)], "seq").select(
+        "seq", "stmt_id", "op", key, "before", "after",
+        (F.current_user() if actor is None else actor).alias("actor"),
+        (F.localtimestamp() if ts is None else ts).alias("ts"))
+
+
 def _first_key(df: DataFrame, pred: Column | None, order: Sequence[Column] | None,
                key: str) -> DataFrame:
     return find_first(df, pred, order).select(F.col(key).alias("_first_key"))

@@ -3,7 +3,7 @@
 * ``with_position`` numbers rows 1..n by a total order without pulling all
   rows into one partition: rows are range-partitioned and sorted, numbered
   inside each partition, and shifted by the counts of earlier partitions.
-* ``running_count`` counts flagged rows before each row within a key.  A
+* ``running_sum`` and ``running_count`` add up the rows before each row within a key.  A
   plain window per key would put a hot key (a third of all rows) into one
   task; here the key is split into ordered buckets, bucket totals are
   prefix-summed on a small table, and each bucket is numbered on its own.
@@ -56,15 +56,21 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
 
 def running_count(df: DataFrame, by: Sequence[str], order: Sequence[Column], flag: Column,
                   bucket: Column, name: str, inclusive: bool = False) -> DataFrame:
-    """Number of rows with ``flag`` true before each row of the same ``by`` key.
+    """Number of rows with ``flag`` true before each row of the same ``by`` key."""
+    ones = F.coalesce(flag, F.lit(False)).cast("long")
+    return running_sum(df, by, order, ones, bucket, name, inclusive)
 
-    ``bucket`` must not decrease along ``order`` within a key (a day of the
+
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column,
+                bucket: Column, name: str, inclusive: bool = False) -> DataFrame:
+    """Sum of the whole number ``value`` over earlier rows of the same ``by`` key.
+
+    ``bucket`` must not decrease along ``order`` within a key (an hour of the
     time stamp, a range of sequence numbers).  With ``inclusive`` the row
     itself counts too.
     """
     keys = list(by)
-    flagged = df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long")) \
-                .withColumn("_bucket", bucket)
+    flagged = df.withColumn("_flag", value).withColumn("_bucket", bucket)
     totals = flagged.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_bucket_total"))
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(
         Window.partitionBy(*keys).orderBy("_bucket")

@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordering import seq_bucket
+from recordflow.operators.ordering import running_sum, seq_bucket
 from recordflow.session import ensure_checkpoint_dir
 
 OK = "ok"
@@ -208,3 +208,63 @@ def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = N
         "acc_id", (F.col("balance") + F.coalesce(F.col("_net"), F.lit(0)))
         .cast("decimal(18,2)").alias("balance"))
     return status, balances
+
+
+def account_statements(accounts: DataFrame, transfers: DataFrame, status: DataFrame,
+                       chunk_width: int = 1 << 16) -> DataFrame:
+    """Each settled payment of each account, with the balance after it.
+
+    ``status`` holds ``seq`` and ``status`` of every transfer.  A payment has a row
+    for either account; one within an account has a single row of amount 0.  An
+    account's payments are added up per range of ``seq``, so a busy account is
+    spread over many tasks.
+    """
+    settled = transfers.join(status.filter(F.col("status") == OK).select("seq"), "seq")
+    cents = _cents(F.col("amount"))
+    within = F.col("src") == F.col("dst")
+
+    def leg(account: str, other: str, change: F.Column, keep: F.Column) -> F.Column:
+        return F.struct(F.col(account).alias("acc_id"), F.col(other).alias("other_acc_id"),
+                        change.alias("cents"), keep.alias("_keep"))
+
+    legs = settled.select("seq", F.col("requested_at").alias("booked_at"), F.inline(F.array(
+        leg("src", "dst", F.when(within, 0).otherwise(-cents), F.lit(True)),
+        leg("dst", "src", cents, ~within)))).filter("_keep").drop("_keep")
+    summed = running_sum(legs, ["acc_id"], [F.col("seq")], F.col("cents"),
+                         seq_bucket("seq", chunk_width), "_net", inclusive=True)
+    opening = accounts.select("acc_id", "balance")
+
+    def money(c: F.Column) -> F.Column:
+        return (c.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+
+    return summed.join(opening, "acc_id").select(
+        "acc_id", "seq", "booked_at", "other_acc_id", money(F.col("cents")).alias("amount"),
+        (F.col("balance") + money(F.col("_net"))).cast("decimal(18,2)").alias("balance_after"))
+
+
+def settlement_rounds(status: DataFrame) -> DataFrame:
+    """How many rounds a transfer log needs when each transfer waits for its source's income.
+
+    A transfer is held up by every earlier transfer into its source account, unless
+    that one can't move money between accounts.  Each pass finds the first waiting
+    payment into every account and decides whatever comes no later, so a pass costs
+    one aggregate and one join over what still waits, and the passes are the rounds.
+    """
+    ensure_checkpoint_dir(status.sparkSession)
+    static = F.col("status").isin(NO_SOURCE, NO_DESTINATION)
+    waiting = status.select("seq", "src", "dst", (F.col("status") == OK).cast("long").alias("ok"),
+                            static.alias("free")).checkpoint()
+    rounds = []
+    while True:
+        income = waiting.filter(~F.col("free") & (F.col("src") != F.col("dst"))).groupBy(
+            F.col("dst").alias("_acc")).agg(F.min("seq").alias("_first"))
+        held = ~F.col("free") & F.coalesce(F.col("_first") < F.col("seq"), F.lit(False))
+        marked = waiting.join(income, waiting["src"] == income["_acc"], "left") \
+            .select(*waiting.columns, held.alias("held")).checkpoint()
+        n, n_ok = marked.filter(~F.col("held")).agg(F.count(F.lit(1)),
+                                                    F.coalesce(F.sum("ok"), F.lit(0))).first()
+        if n == 0:
+            break
+        rounds.append((len(rounds) + 1, n, n_ok))
+        waiting = marked.filter("held").drop("held")
+    return status.sparkSession.createDataFrame(rounds, "round long, n_transfers long, n_ok long")

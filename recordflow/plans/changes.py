@@ -8,6 +8,8 @@ so no output recomputes the feed and all outputs agree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ FROM c
 def replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to a backup of the staff table and write the new replica."""
     replica = read_table(spark, data_dir, "employees").select("employee_id", *IMAGE_COLS)
-    synced = ch.sync_replica(replica, ch.distinct_by_seq(_feed(spark, data_dir)), "employee_id")
+    # The latest change of a key is the same with or without repeated deliveries.
+    synced = ch.sync_replica(replica, _feed(spark, data_dir), "employee_id")
     return write_and_read(spark, synced, "employee_replica")
 
 
@@ -293,3 +296,43 @@ SELECT v.seq, v.employee_id,
        CASE WHEN v.did IS NULL THEN 'rejected' ELSE 'ok' END AS status
 FROM v LEFT JOIN nd ON v.did = nd.did
 """)
+
+
+def employee_history_as_of(spark: SparkSession, data_dir: str,
+                           as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """The staff table as it was at a wall-clock time, to audit what a report saw then."""
+    start = read_table(spark, data_dir, "employees").select("employee_id", *IMAGE_COLS)
+    until = _feed(spark, data_dir).filter(F.col("ts") <= F.lit(as_of.isoformat(" "))
+                                          .cast("timestamp_ntz"))
+    return ch.sync_replica(start, until, "employee_id")
+
+
+EMPLOYEE_HISTORY_AS_OF_SQL = """
+WITH l AS (SELECT employee_id, op, after FROM emp_changes WHERE ts <= '2026-07-01'
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC) = 1)
+SELECT employee_id, first_name, last_name, salary, commission_pct, job_id, department_id
+FROM employees WHERE employee_id NOT IN (SELECT employee_id FROM l)
+UNION ALL
+SELECT employee_id, after.first_name, after.last_name, after.salary, after.commission_pct,
+       after.job_id, after.department_id
+FROM l WHERE op <> 'D'
+"""
+
+
+def compact_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One change per employee, written apart, so a replica catches up without the whole feed."""
+    feed = ch.distinct_by_seq(_feed(spark, data_dir).select("seq", "op", "employee_id", "after"))
+    compact = ch.compact_changes(feed, "employee_id").select(
+        "employee_id", "op", "last_seq", "n_changes", *[F.col(f"after.{c}") for c in IMAGE_COLS])
+    return write_and_read(spark, compact, "employee_changes_compacted")
+
+
+COMPACT_EMPLOYEE_CHANGES_SQL = _with_feed("""
+, g AS (SELECT employee_id, arg_min(op, seq) AS first_op, arg_max(op, seq) AS last_op,
+               max(seq) AS last_seq, CAST(count(*) AS BIGINT) AS n_changes
+        FROM c GROUP BY employee_id)
+SELECT g.employee_id, CASE WHEN last_op = 'D' THEN 'D' WHEN first_op = 'I' THEN 'I' ELSE 'U' END
+         AS op, last_seq, n_changes, after.first_name, after.last_name, after.salary,
+       after.commission_pct, after.job_id, after.department_id
+FROM g JOIN c ON c.seq = g.last_seq
+""")

@@ -228,3 +228,46 @@ SELECT 'trainer' AS target, instructor AS value, _id AS course_id FROM courses
 UNION ALL
 SELECT 'subject' AS target, courseName AS value, _id AS course_id FROM courses
 """
+
+
+# ---------------------------------------------------------------- enrolment clean-up
+
+def course_enrolment_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free enrolment lists of unknown students and repeats; report what was removed.
+
+    The whole cleaned collection is written.  A list keeps its order, and each
+    student in it keeps the first place.
+    """
+    courses = _courses(spark, data_dir)
+    entries = courses.select("_id", F.explode("studentsEnrolled").alias("student_id"))
+    students = _students(spark, data_dir).select(F.col("_id").alias("student_id"))
+    known = entries.join(students, "student_id", "left_semi").groupBy("_id").agg(
+        F.count(F.lit(1)).alias("_n_known"), F.collect_set("student_id").alias("_known"))
+    listed = F.col("studentsEnrolled")
+    kept = F.when(listed.isNotNull(), F.array_intersect(
+        listed, F.coalesce("_known", F.array().cast("array<bigint>"))))
+    n_known = F.coalesce("_n_known", F.lit(0))
+    checked = courses.join(known, "_id", "left").withColumn("_kept", kept).select(
+        *[F.col("_kept").alias(c) if c == "studentsEnrolled" else c for c in courses.columns],
+        (F.size(listed) - n_known).cast("bigint").alias("n_unknown"),
+        (n_known - F.size("_kept")).cast("bigint").alias("n_repeated"),
+        F.size("_kept").cast("bigint").alias("n_enrolled"))
+    out = new_output_dir(spark, "course_enrolment_cleanup")
+    stored = write_and_read(spark, checked, "courses_checked", f"{out}/checked")
+    write_table(stored.select(*courses.columns), f"{out}/courses")
+    return stored.filter(F.col("studentsEnrolled").isNotNull()
+                         & (F.col("n_unknown") + F.col("n_repeated") > 0)).select(
+        "_id", "n_unknown", "n_repeated", "n_enrolled")
+
+
+COURSE_ENROLMENT_CLEANUP_SQL = """
+WITH x AS (SELECT _id, unnest(studentsEnrolled) AS sid FROM courses),
+k AS (SELECT x._id, x.sid, s._id IS NOT NULL AS known
+      FROM x LEFT JOIN (SELECT DISTINCT _id FROM students) s ON x.sid = s._id),
+n AS (SELECT _id, count(*) FILTER (WHERE NOT known) AS n_unknown,
+             count(*) FILTER (WHERE known) AS n_known,
+             count(DISTINCT sid) FILTER (WHERE known) AS n_enrolled
+      FROM k GROUP BY _id)
+SELECT _id, n_unknown, n_known - n_enrolled AS n_repeated, n_enrolled FROM n
+WHERE n_unknown + n_known - n_enrolled > 0
+"""

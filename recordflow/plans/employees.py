@@ -17,10 +17,12 @@ from recordflow.functions import rules
 from recordflow.functions.arithmetic import four_operations, money
 from recordflow.functions.procedures import register_update_value
 from recordflow.functions.text import derive_email, plain_number, render_line
+from recordflow.operators import changes as ch
 from recordflow.operators.joins import flag_parent, lookup_exactly_one
-from recordflow.operators.mutations import delete_where, update_where
+from recordflow.operators.mutations import (Statement, change_feed, run_statements,
+                                            update_where)
 from recordflow.sources.sinks import write_and_read, write_table
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import EMPLOYEE_IMAGE, read_table
 from recordflow.session import new_output_dir
 
 
@@ -237,13 +239,10 @@ def delete_where_low_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the remaining table and the deleted rows as a change feed of
     ``D`` rows with the before image.
     """
-    emp = _employees(spark, data_dir)
-    mutation = delete_where(emp, F.col("salary") < 3000)
+    run = run_statements(_employees(spark, data_dir), [Statement(F.col("salary") < 3000)])
     out = new_output_dir(spark, "delete_where_low_salary")
-    write_table(mutation.changes.select(F.lit("D").alias("op"), "employee_id",
-                                        F.struct(*emp.columns).alias("before")),
-                f"{out}/changes")
-    remaining = write_and_read(spark, mutation.table, "employees", f"{out}/table")
+    write_table(change_feed(run.changes, "employee_id", EMPLOYEE_IMAGE.names), f"{out}/changes")
+    remaining = write_and_read(spark, run.table, "employees", f"{out}/table")
     return remaining.select("employee_id", "salary")
 
 
@@ -252,6 +251,51 @@ SELECT employee_id, salary FROM employees WHERE NOT coalesce(salary < 3000, fals
 """
 
 
+def bulk_changes_with_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run raises and deletes on the staff table and pass the changed rows to the triggers.
+
+    An update that would lift any salary over the cap is refused whole.  Writes
+    the new staff table, the change feed, audit rows, the archive of deleted
+    employees and one row per statement with its outcome and its count.
+    """
+    department, salary = F.col("department_id"), F.col("salary")
+    run = run_statements(_employees(spark, data_dir), [
+        Statement(department == 80, {"salary": salary + 1000}),
+        Statement((department == 50) & (salary <= 9000), {"salary": salary + 1000}),
+        Statement(salary < 3000),
+        Statement(department == 999),
+    ], refuse=rules.over_cap("salary"))
+    out = new_output_dir(spark, "bulk_changes")
+    write_table(run.table, f"{out}/employees")
+    feed = write_and_read(spark, change_feed(run.changes, "employee_id", EMPLOYEE_IMAGE.names),
+                          "feed", f"{out}/changes")
+    write_table(ch.audit_trail(feed, "salary"), f"{out}/audit")
+    write_table(ch.archive_deletes(feed), f"{out}/deleted_employees_log")
+    write_table(run.statements, f"{out}/statements")
+    return feed.select("stmt_id", "op", "employee_id", F.col("before.salary").alias("old_salary"),
+                       F.col("after.salary").alias("new_salary"))
+
+
+BULK_CHANGES_WITH_TRIGGERS_SQL = """
+WITH one AS (SELECT employee_id, department_id AS dept, salary AS old_salary,
+                    coalesce(department_id = 80, false)
+                    AND NOT coalesce(bool_or(department_id = 80 AND salary + 1000 > 10000) OVER (),
+                                     false) AS hit
+             FROM employees),
+s1 AS (SELECT employee_id, dept, CASE WHEN hit THEN old_salary + 1000 ELSE old_salary END AS salary
+       FROM one),
+two AS (SELECT *, coalesce(dept = 50 AND salary <= 9000, false) AS hit FROM s1),
+s2 AS (SELECT employee_id, dept, CASE WHEN hit THEN salary + 1000 ELSE salary END AS salary
+       FROM two)
+SELECT CAST(1 AS BIGINT) AS stmt_id, 'U' AS op, employee_id, old_salary,
+       old_salary + 1000 AS new_salary FROM one WHERE hit
+UNION ALL SELECT 2, 'U', employee_id, salary, salary + 1000 FROM two WHERE hit
+UNION ALL SELECT 3, 'D', employee_id, salary, NULL FROM s2 WHERE salary < 3000
+UNION ALL SELECT 4, 'D', employee_id, salary, NULL FROM s2
+          WHERE dept = 999 AND NOT coalesce(salary < 3000, false)
+"""
+
+
 def salary_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, difference, product and exact quotient of salary and commission rate."""
     emp = _employees(spark, data_dir)

@@ -234,8 +234,10 @@ def approx_daily_distinct_actors(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- sessions
 
 def _session_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _events(spark, data_dir).filter(F.col("event").isin("LOGON", "LOGOFF"))
-    return ev.sessionize(distinct_by_seq(events))
+    """Sessions from the logons and logoffs, which are read and freed of copies only once."""
+    events = _events(spark, data_dir).filter(F.col("event").isin("LOGON", "LOGOFF")).select(
+        "seq", "ts", "actor", "event")
+    return ev.sessionize(write_and_read(spark, distinct_by_seq(events), "logons_and_logoffs"))
 
 
 def user_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,3 +319,44 @@ DAILY_DISTINCT_ACTORS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS day, CAST(count(DISTINCT actor) AS DOUBLE) AS approx_actors
 FROM sys_events GROUP BY CAST(ts AS DATE)
 """
+
+
+def daily_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the most sessions open at once and when, to plan capacity and licences."""
+    log = write_and_read(spark, _session_log(spark, data_dir), "user_activity_log")
+    return ev.daily_peak_sessions(log, _events(spark, data_dir).agg(F.max("ts").alias("last_ts")))
+
+
+DAILY_PEAK_SESSIONS_SQL = SESSION_LOG_SQL + """
+, days AS (SELECT unnest(generate_series(
+             date_trunc('day', (SELECT min(logon_time) FROM sessions)),
+             (SELECT max(ts) FROM sys_events), INTERVAL 1 DAY)) AS moment),
+steps AS (SELECT logon_time AS moment, 1 AS step FROM sessions
+          UNION ALL SELECT logoff_time, -1 FROM sessions WHERE logoff_time IS NOT NULL
+          UNION ALL SELECT moment, 0 FROM days),
+net AS (SELECT moment, sum(step) AS step FROM steps GROUP BY moment),
+levels AS (SELECT moment, sum(step) OVER (ORDER BY moment) AS n FROM net)
+SELECT CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak_sessions, moment AS peak_at FROM levels
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
+"""
+
+
+def failed_login_bursts(spark: SparkSession, data_dir: str, least: int = 5,
+                        window_minutes: int = 10) -> DataFrame:
+    """Bursts of wrong passwords by one actor in the public database's log, for lock-outs."""
+    failed = distinct_by_seq(ev.failed_logins(read_table(spark, data_dir, "login_events")))
+    return ev.failed_login_bursts(failed, least, window_minutes * 60)
+
+
+FAILED_LOGIN_BURSTS_SQL = """
+WITH e AS (SELECT DISTINCT seq, actor, ts FROM login_events
+           WHERE event = 'SERVERERROR' AND error_code = 1017),
+s AS (SELECT *, coalesce(lead(ts, 4) OVER (PARTITION BY actor ORDER BY ts, seq)
+                         <= ts + INTERVAL 10 MINUTE, false) AS short FROM e),
+l AS (SELECT *, coalesce(bool_or(short) OVER (PARTITION BY actor ORDER BY ts, seq
+                         ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), false) AS linked FROM s),
+b AS (SELECT *, sum(CASE WHEN linked THEN 0 ELSE 1 END) OVER (
+          PARTITION BY actor ORDER BY ts, seq) AS burst FROM l WHERE short OR linked)
+SELECT actor, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(*) AS BIGINT) AS n_failed
+FROM b GROUP BY actor, burst
+"""

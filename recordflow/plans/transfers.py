@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.operators.transfers import settle
+from recordflow.operators.transfers import account_statements as statements_of
+from recordflow.operators.transfers import settle, settlement_rounds
 from recordflow.sources.sinks import write_and_read
 from recordflow.sources.tables import read_table
 
@@ -23,3 +24,17 @@ def account_balances_after_transfers(spark: SparkSession, data_dir: str) -> Data
     """Every account's balance after settlement, written as a new balances table."""
     _, balances = _settle(spark, data_dir)
     return write_and_read(spark, balances, "account_balances")
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's settled payments with the balance after each, written as a table."""
+    status, _ = _settle(spark, data_dir)
+    lines = statements_of(read_table(spark, data_dir, "accounts"),
+                          read_table(spark, data_dir, "transfers"), status)
+    return write_and_read(spark, lines, "account_statements")
+
+
+def transfer_settlement_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per settlement round: transfers decided, to watch chains of onward payments grow."""
+    status, _ = _settle(spark, data_dir)
+    return settlement_rounds(status)

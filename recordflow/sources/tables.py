@@ -53,6 +53,10 @@ SYS_EVENTS = _schema(
     ("obj_type", T.StringType()), ("obj_owner", T.StringType()), ("obj_name", T.StringType()),
     ("error_code", T.IntegerType()), ("terminal", T.StringType()))
 
+LOGIN_EVENTS = _schema(
+    ("seq", T.LongType()), ("ts", TS), ("actor", T.StringType()), ("event", T.StringType()),
+    ("error_code", T.IntegerType()), ("terminal", T.StringType()))
+
 TXN_LOG = _schema(
     ("seq", T.LongType()), ("session_id", T.LongType()), ("ts", TS), ("kind", T.StringType()),
     ("savepoint", T.StringType()), ("autocommit", T.BooleanType()), ("op", T.StringType()),
@@ -82,7 +86,7 @@ BOOKS = _schema(
 SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS, "employees": EMPLOYEES, "locations": LOCATIONS,
     "location_requests": LOCATION_REQUESTS, "emp_changes": EMP_CHANGES,
-    "sys_events": SYS_EVENTS, "txn_log": TXN_LOG, "accounts": ACCOUNTS,
+    "sys_events": SYS_EVENTS, "login_events": LOGIN_EVENTS, "txn_log": TXN_LOG, "accounts": ACCOUNTS,
     "transfers": TRANSFERS, "students": STUDENTS, "courses": COURSES, "books": BOOKS,
 }
 
