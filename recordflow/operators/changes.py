@@ -197,13 +197,3 @@ def validate_feed(changes: DataFrame, snapshot: DataFrame, key: str) -> DataFram
     reason = F.coalesce(F.col("_shape"), F.when(bad_history, F.lit("bad_history")))
     return with_state.withColumn("reason", reason).drop("_shape", "_in_snapshot", "_present",
                                                         "_last_id")
-
-
-def images_to_rows(changes: DataFrame, key: str, cols: Sequence[str],
-                   image: str = "after") -> DataFrame:
-    """Rows built from an image of the feed: the key and the chosen image fields."""
-    return changes.select(key, *[F.col(f"{image}.{c}").alias(c) for c in cols])
-
-
-def any_of(*conds: Column) -> Column:
-    return reduce(lambda a, b: a | b, conds)

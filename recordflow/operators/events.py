@@ -294,10 +294,3 @@ def approx_daily_distinct(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per calendar day: an estimate of the number of distinct actors (HyperLogLog++)."""
     return events.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("actor", rsd).cast("double").alias("approx_actors"))
-
-
-def daily_failed_logins(events: DataFrame, code: int = BAD_PASSWORD) -> DataFrame:
-    """Failed logins per actor and day."""
-    return (failed_logins(events, code)
-            .groupBy(F.col("username").alias("actor"), F.to_date("attempt_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_failed")))

@@ -45,14 +45,3 @@ def flag_parent(df: DataFrame, parent: DataFrame, on: str, name: str = "has_pare
     parent_keys = parent.select(F.col(on).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     joined = df.join(parent_keys, df[on] == parent_keys["_pk"], "left")
     return joined.withColumn(name, F.col("_pk").isNotNull()).drop("_pk")
-
-
-def split_by_existence(df: DataFrame, parent: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """Rows whose parent exists, and the rest (missing or null key)."""
-    parent_keys = parent.select(on).filter(F.col(on).isNotNull()).distinct()
-    return df.join(parent_keys, on, "left_semi"), df.join(parent_keys, on, "left_anti")
-
-
-def join_names(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on one key column; null keys never match."""
-    return left.join(right, on, how)

@@ -91,9 +91,8 @@ def run_statements(table: DataFrame, statements: Sequence[Statement],
     zero included.
     """
     spark, cols = table.sparkSession, table.columns
-    entry = T.StructType([T.StructField("stmt_id", T.LongType()), T.StructField("op", T.StringType()),
-                          T.StructField("before", table.schema),
-                          T.StructField("after", table.schema)])
+    entry = (T.StructType().add("stmt_id", T.LongType()).add("op", T.StringType())
+             .add("before", table.schema).add("after", table.schema))
     state = table.withColumns({"_log": F.array().cast(T.ArrayType(entry)), "_gone": F.lit(False)})
     outcomes = []
     for number, (where, assignments) in enumerate(statements, 1):
@@ -205,17 +204,6 @@ def inc_field(struct_col: str, field: str, step: int, struct_type: T.StructType)
     return set_field(struct_col, field, F.coalesce(current, F.lit(0)) + F.lit(step), struct_type)
 
 
-def insert_rows(table: DataFrame, rows: DataFrame) -> Mutation:
-    """Append rows by column name; columns the rows lack are null, extra columns are refused."""
-    extra = set(rows.columns) - set(table.columns)
-    if extra:
-        raise ValueError(f"columns not in the table: {sorted(extra)}")
-    aligned = rows.select(*[
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in table.schema.fields])
-    return Mutation(table.unionByName(aligned), aligned)
-
-
 def insert_documents(existing: DataFrame, docs: DataFrame, order: str, key: str = "_id",
                      ordered: bool = True) -> Mutation:
     """Insert documents whose ``key`` must stay unique.
@@ -232,6 +220,8 @@ def insert_documents(existing: DataFrame, docs: DataFrame, order: str, key: str
                            | F.coalesce(F.col(order) > F.col("_first_order"), F.lit(False))
                            | F.col(key).isNull())
                .drop("_ek", "_first_order"))
+    # Stored once: the new table, the inserted and the skipped documents all read it.
+    flagged = write_and_read(docs.sparkSession, flagged, "documents_checked")
     if ordered:
         cut = flagged.filter(F.col("_dup")).agg(F.min(order)).scalar()
         keep = F.coalesce(F.col(order) < cut, F.lit(True))

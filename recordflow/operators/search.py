@@ -3,7 +3,7 @@
 A term is a maximal run of Unicode letters, combining marks and decimal
 digits, lower-cased; there is no stemming, so ``Road`` finds ``road`` but
 not ``Roads`` or ``Railroad``.  The index is an ordinary table of
-``(term, id)`` pairs that can be written partitioned or bucketed by term;
+``(term, id)`` pairs sorted by term;
 a search filters the postings by term and semi-joins back to the
 documents, so it reads only the postings of the query terms.
 """
@@ -27,10 +27,15 @@ def query_terms(query: str) -> list[str]:
 
 
 def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
-    """One row per distinct ``(term, id)`` over the given text fields."""
+    """One row per ``(term, id)`` over the given text fields, sorted by term.
+
+    Ids must be unique.  Written, the sorted postings let a search skip all row
+    groups that don't hold its terms.
+    """
     terms = reduce(F.array_union, [text_terms(f) for f in fields])
     exploded = df.select(F.col(id_col), F.explode(F.array_distinct(terms)).alias("term"))
-    return exploded.select("term", id_col).distinct()
+    return exploded.select("term", id_col).repartitionByRange("term", id_col) \
+        .sortWithinPartitions("term", id_col)
 
 
 def has_any_term(fields: Sequence[str], terms: Sequence[str]) -> Column:
@@ -42,7 +47,7 @@ def has_any_term(fields: Sequence[str], terms: Sequence[str]) -> Column:
 
 def text_search(df: DataFrame, postings: DataFrame, query: str, id_col: str) -> DataFrame:
     """Documents holding any query term (terms are ORed), through the postings table."""
-    hits = postings.filter(F.col("term").isin(query_terms(query))).select(id_col).distinct()
+    hits = postings.filter(F.col("term").isin(query_terms(query))).select(id_col)
     return df.join(hits, id_col, "left_semi")
 
 

@@ -156,10 +156,11 @@ WHERE list_contains(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+'), 'ro
 """
 
 
-def book_text_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_text_index_build(spark: SparkSession, data_dir: str,
+                          output: str | None = None) -> DataFrame:
     """Build and write the postings table ``(term, _id)`` over title and author."""
     postings = search.build_text_index(_books(spark, data_dir), "_id", TEXT_FIELDS)
-    return write_and_read(spark, postings, "book_text_index")
+    return write_and_read(spark, postings, "book_text_index", output)
 
 
 BOOK_TEXT_INDEX_BUILD_SQL = r"""
@@ -252,7 +253,7 @@ FROM books b CROSS JOIN target t
 
 
 def find_one_and_update_genre(spark: SparkSession, data_dir: str,
-                              title: str | None = None) -> DataFrame:
+                              title: str | None = None, output: str | None = None) -> DataFrame:
     """Set genre ``Classic`` on the first book with the title and return its new image.
 
     The updated collection is written to a new folder.
@@ -261,7 +262,7 @@ def find_one_and_update_genre(spark: SparkSession, data_dir: str,
     wanted = F.lit(title) if title is not None else _default_title(books)
     mutation, doc = find_one_and_update(books, F.col("title") == wanted,
                                         {"genre": F.lit("Classic")}, _by_id())
-    write_table(mutation.table, new_output_dir(spark, "books_updated"))
+    write_table(mutation.table, output or new_output_dir(spark, "books_updated"))
     return doc.select(*books.columns)
 
 
@@ -274,7 +275,7 @@ ORDER BY _id LIMIT 1
 
 
 def find_one_and_delete_book(spark: SparkSession, data_dir: str,
-                             title: str | None = None) -> DataFrame:
+                             title: str | None = None, output: str | None = None) -> DataFrame:
     """Delete the first book with the title and return it as stored.
 
     The title defaults to that of the book with the largest ``_id``; the
@@ -283,7 +284,7 @@ def find_one_and_delete_book(spark: SparkSession, data_dir: str,
     books = _books(spark, data_dir)
     wanted = F.lit(title) if title is not None else _default_title(books, largest=True)
     mutation, doc = find_one_and_delete(books, F.col("title") == wanted, _by_id())
-    write_table(mutation.table, new_output_dir(spark, "books_remaining"))
+    write_table(mutation.table, output or new_output_dir(spark, "books_remaining"))
     return doc
 
 
@@ -294,15 +295,16 @@ ORDER BY _id LIMIT 1
 """
 
 
-def book_text_search_indexed(spark: SparkSession, data_dir: str, query: str = "Road") -> DataFrame:
+def book_text_search_indexed(spark: SparkSession, data_dir: str, query: str = "Road",
+                             index: str | None = None) -> DataFrame:
     """The whole-word search answered through the postings table instead of a scan.
 
-    The index is built and written once; the search reads only the postings
-    of the query's terms and semi-joins back to the books.
+    ``index`` is the folder that ``book_text_index_build`` wrote; without one the
+    index is built first.  The search reads only the postings of the query's
+    terms and semi-joins back to the books.
     """
     books = _books(spark, data_dir)
-    postings = write_and_read(spark, search.build_text_index(books, "_id", TEXT_FIELDS),
-                              "book_text_index")
+    postings = spark.read.parquet(index) if index else book_text_index_build(spark, data_dir)
     return search.text_search(books, postings, query, "_id").select("_id", "title")
 
 

@@ -45,12 +45,12 @@ FROM c
 """)
 
 
-def replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the feed to a backup of the staff table and write the new replica."""
     replica = read_table(spark, data_dir, "employees").select("employee_id", *IMAGE_COLS)
     # The latest change of a key is the same with or without repeated deliveries.
     synced = ch.sync_replica(replica, _feed(spark, data_dir), "employee_id")
-    return write_and_read(spark, synced, "employee_replica")
+    return write_and_read(spark, synced, "employee_replica", output)
 
 
 REPLICA_SYNC_SQL = _with_feed("""
@@ -114,7 +114,8 @@ FROM c GROUP BY stmt_id
 """)
 
 
-def employee_change_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_change_triggers(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """Run all row triggers over the feed, statement by statement.
 
     A statement with an update over the salary cap is refused whole.  From
@@ -123,7 +124,7 @@ def employee_change_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     refused statements are written apart.  Returns one summary row per
     statement.
     """
-    out = new_output_dir(spark, "employee_change_triggers")
+    out = output or new_output_dir(spark, "employee_change_triggers")
     feed = write_and_read(spark, ch.distinct_by_seq(_feed(spark, data_dir)), "feed",
                           f"{out}/feed")
     refused = ch.refused_statements(feed)
@@ -147,13 +148,14 @@ FROM c GROUP BY stmt_id
 """)
 
 
-def validate_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_change_feed(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
     """Load the feed with its declared schema and quarantine invalid rows.
 
     Valid rows go to the clean feed, invalid ones with their reason to a
     quarantine table; the result lists the invalid rows.
     """
-    out = new_output_dir(spark, "validate_change_feed")
+    out = output or new_output_dir(spark, "validate_change_feed")
     feed = ch.distinct_by_seq(_feed(spark, data_dir))
     checked = ch.validate_feed(feed, read_table(spark, data_dir, "employees"), "employee_id")
     stored = write_and_read(spark, checked, "checked", f"{out}/checked")
@@ -245,7 +247,8 @@ def stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("actor").isNull() | F.col("ts").isNull()).alias("stamped"))
 
 
-def emp_dept_view_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def emp_dept_view_insert(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
     """Insert new hires through the employee-department view.
 
     Each insert of the feed is a view row.  A row without a department is
@@ -272,7 +275,7 @@ def emp_dept_view_insert(spark: SparkSession, data_dir: str) -> DataFrame:
                .withColumn("email", F.when(F.col("status") == "ok", email))
                .withColumn("dept_created", F.coalesce(F.col("seq") == F.col("_first_seq"),
                                                       F.lit(False))))
-    out = new_output_dir(spark, "emp_dept_view_insert")
+    out = output or new_output_dir(spark, "emp_dept_view_insert")
     stored = write_and_read(spark, decided.drop("_first_seq"), "view_rows", f"{out}/view_rows")
     write_table(stored.filter("dept_created").select("department_id", "department_name"),
                 f"{out}/departments_created")
@@ -319,12 +322,13 @@ FROM l WHERE op <> 'D'
 """
 
 
-def compact_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_employee_changes(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """One change per employee, written apart, so a replica catches up without the whole feed."""
     feed = ch.distinct_by_seq(_feed(spark, data_dir).select("seq", "op", "employee_id", "after"))
     compact = ch.compact_changes(feed, "employee_id").select(
         "employee_id", "op", "last_seq", "n_changes", *[F.col(f"after.{c}") for c in IMAGE_COLS])
-    return write_and_read(spark, compact, "employee_changes_compacted")
+    return write_and_read(spark, compact, "employee_changes_compacted", output)
 
 
 COMPACT_EMPLOYEE_CHANGES_SQL = _with_feed("""

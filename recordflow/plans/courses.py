@@ -70,7 +70,7 @@ FROM m
 
 
 def delete_courses(spark: SparkSession, data_dir: str, student: int = 2,
-                   instructor: str | None = None) -> DataFrame:
+                   instructor: str | None = None, output: str | None = None) -> DataFrame:
     """``deleteMany`` of courses enrolling the student or taught by the instructor.
 
     The instructor defaults to that of the course with the smallest ``_id``.
@@ -79,7 +79,8 @@ def delete_courses(spark: SparkSession, data_dir: str, student: int = 2,
     courses = _courses(spark, data_dir)
     pred = contains_value(F.col("studentsEnrolled"), student) | matches(
         F.col("instructor") == _instructor_param(courses, instructor))
-    remaining = write_and_read(spark, delete_where(courses, pred).table, "courses_remaining")
+    remaining = write_and_read(spark, delete_where(courses, pred).table, "courses_remaining",
+                               output)
     return remaining.select("_id", "courseName", "instructor")
 
 
@@ -160,19 +161,21 @@ def _student_batch(courses: DataFrame) -> DataFrame:
         F.col("_id").alias("course_id"))
 
 
-def _insert_students(spark: SparkSession, data_dir: str, ordered: bool, name: str) -> DataFrame:
+def _insert_students(spark: SparkSession, data_dir: str, ordered: bool, name: str,
+                     output: str | None = None) -> DataFrame:
     students = _students(spark, data_dir)
     batch = _student_batch(_courses(spark, data_dir))
     mutation = insert_documents(students, batch, order="course_id", key="_id", ordered=ordered)
-    out = new_output_dir(spark, name)
+    out = output or new_output_dir(spark, name)
     write_table(mutation.table.select(*STUDENTS.fieldNames()), f"{out}/collection")
     write_table(mutation.rejected, f"{out}/skipped")
     return mutation.changes.select("_id", "name", "course_id")
 
 
-def insert_student_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_student_documents(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """Unordered ``insertMany``: documents whose ``_id`` collides are skipped."""
-    return _insert_students(spark, data_dir, ordered=False, name="students_inserted")
+    return _insert_students(spark, data_dir, ordered=False, name="students_inserted", output=output)
 
 
 INSERT_STUDENT_DOCUMENTS_SQL = """
@@ -185,9 +188,11 @@ WHERE b._id NOT IN (SELECT _id FROM students)
 """
 
 
-def insert_student_documents_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_student_documents_ordered(spark: SparkSession, data_dir: str,
+                                     output: str | None = None) -> DataFrame:
     """Ordered ``insertMany``: stops at the first document whose ``_id`` collides."""
-    return _insert_students(spark, data_dir, ordered=True, name="students_inserted_ordered")
+    return _insert_students(spark, data_dir, ordered=True, name="students_inserted_ordered",
+                            output=output)
 
 
 INSERT_STUDENT_DOCUMENTS_ORDERED_SQL = """
@@ -202,7 +207,8 @@ WHERE (SELECT c FROM cut) IS NULL OR course_id < (SELECT c FROM cut)
 """
 
 
-def view_insert_trainer_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_insert_trainer_subject(spark: SparkSession, data_dir: str,
+                                output: str | None = None) -> DataFrame:
     """Insert through a two-table view: instructor to ``trainer``, course name to ``subject``.
 
     Both tables are written; the result shows them as one, with the source course.
@@ -213,7 +219,7 @@ def view_insert_trainer_subject(spark: SparkSession, data_dir: str) -> DataFrame
     tables = split_insert(rows, {"trainer": {"full_name": F.col("full_name")},
                                  "subject": {"subject_name": F.col("subject_name")}},
                           source_key="course_id")
-    out = new_output_dir(spark, "view_insert")
+    out = output or new_output_dir(spark, "view_insert")
     parts = []
     for target, df in tables.items():
         write_table(df, f"{out}/{target}")
@@ -232,7 +238,8 @@ SELECT 'subject' AS target, courseName AS value, _id AS course_id FROM courses
 
 # ---------------------------------------------------------------- enrolment clean-up
 
-def course_enrolment_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_enrolment_cleanup(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
     """Free enrolment lists of unknown students and repeats; report what was removed.
 
     The whole cleaned collection is written.  A list keeps its order, and each
@@ -252,7 +259,7 @@ def course_enrolment_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size(listed) - n_known).cast("bigint").alias("n_unknown"),
         (n_known - F.size("_kept")).cast("bigint").alias("n_repeated"),
         F.size("_kept").cast("bigint").alias("n_enrolled"))
-    out = new_output_dir(spark, "course_enrolment_cleanup")
+    out = output or new_output_dir(spark, "course_enrolment_cleanup")
     stored = write_and_read(spark, checked, "courses_checked", f"{out}/checked")
     write_table(stored.select(*courses.columns), f"{out}/courses")
     return stored.filter(F.col("studentsEnrolled").isNotNull()

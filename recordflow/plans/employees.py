@@ -36,7 +36,8 @@ def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- payroll after the tiered raise
 
-def tiered_raise_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_raise_payroll(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
     """Everyone gets the three-tier raise; raises that break the 10,000 cap are refused.
 
     The raised staff table (with a ``rejected`` flag per row) is written to a
@@ -50,7 +51,7 @@ def tiered_raise_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("salary", F.when(F.col("rejected"), F.col("salary"))
                           .otherwise(F.col("_new")))
               .drop("_new"))
-    stored = write_and_read(spark, raised, "raised_employees")
+    stored = write_and_read(spark, raised, "raised_employees", output)
     per_dept = stored.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("n_employees"),
         F.count(F.when(F.col("rejected"), F.lit(1))).alias("n_rejected"),
@@ -205,10 +206,10 @@ FROM (SELECT employee_id, email,
 
 # ---------------------------------------------------------------- schema change and bulk changes
 
-def add_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_column_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Widen the staff table with a nullable text column ``test_col`` and write it."""
     widened = _employees(spark, data_dir).withColumn("test_col", F.lit(None).cast("string"))
-    return write_and_read(spark, widened, "employees_widened")
+    return write_and_read(spark, widened, "employees_widened", output)
 
 
 ADD_COLUMN_BACKFILL_SQL = """
@@ -233,14 +234,15 @@ FROM employees
 """
 
 
-def delete_where_low_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_where_low_salary(spark: SparkSession, data_dir: str,
+                            output: str | None = None) -> DataFrame:
     """Delete salaries below 3,000 in one statement; unknown (null) salaries stay.
 
     Writes the remaining table and the deleted rows as a change feed of
     ``D`` rows with the before image.
     """
     run = run_statements(_employees(spark, data_dir), [Statement(F.col("salary") < 3000)])
-    out = new_output_dir(spark, "delete_where_low_salary")
+    out = output or new_output_dir(spark, "delete_where_low_salary")
     write_table(change_feed(run.changes, "employee_id", EMPLOYEE_IMAGE.names), f"{out}/changes")
     remaining = write_and_read(spark, run.table, "employees", f"{out}/table")
     return remaining.select("employee_id", "salary")
@@ -251,7 +253,8 @@ SELECT employee_id, salary FROM employees WHERE NOT coalesce(salary < 3000, fals
 """
 
 
-def bulk_changes_with_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_changes_with_triggers(spark: SparkSession, data_dir: str,
+                               output: str | None = None) -> DataFrame:
     """Run raises and deletes on the staff table and pass the changed rows to the triggers.
 
     An update that would lift any salary over the cap is refused whole.  Writes
@@ -265,7 +268,7 @@ def bulk_changes_with_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
         Statement(salary < 3000),
         Statement(department == 999),
     ], refuse=rules.over_cap("salary"))
-    out = new_output_dir(spark, "bulk_changes")
+    out = output or new_output_dir(spark, "bulk_changes")
     write_table(run.table, f"{out}/employees")
     feed = write_and_read(spark, change_feed(run.changes, "employee_id", EMPLOYEE_IMAGE.names),
                           "feed", f"{out}/changes")

@@ -106,13 +106,13 @@ def write_typed_table(spark: SparkSession, df: DataFrame, path: str,
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def ddl_event_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def ddl_event_policies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply both DDL policies and write the schema audit, table-creation and drop logs.
 
     The drop log takes allowed drops only, and refuses rows whose name or
     type exceed the declared lengths (written apart).
     """
-    out = new_output_dir(spark, "ddl_event_policies")
+    out = output or new_output_dir(spark, "ddl_event_policies")
     flagged = write_and_read(spark, distinct_by_seq(ev.ddl_policies(_events(spark, data_dir))),
                              "ddl_flags", f"{out}/flags")
     write_table(flagged.filter(F.col("obj_owner") == "HR").select(
@@ -142,11 +142,12 @@ FROM f
 """)
 
 
-def write_declared_log_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_declared_log_tables(spark: SparkSession, data_dir: str,
+                              output: str | None = None) -> DataFrame:
     """Write the drop log with declared text lengths; rows that don't fit go apart."""
     drops = distinct_by_seq(ev.drop_log(_events(spark, data_dir)))
     checked = drops.withColumn("fits", fits_lengths(ev.DROP_LOG_LENGTHS))
-    out = new_output_dir(spark, "declared_log_tables")
+    out = output or new_output_dir(spark, "declared_log_tables")
     stored = write_and_read(spark, checked, "drop_log_checked", f"{out}/checked")
     write_typed_table(spark, stored.filter("fits").drop("seq", "fits"), f"{out}/drop_log",
                       ev.DROP_LOG_LENGTHS)
@@ -188,10 +189,10 @@ FROM e WHERE event = 'LOGON' AND actor = 'HR'
 """)
 
 
-def failed_login_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_login_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Failed logins caused by a wrong password, written to the failed-login table."""
     failed = distinct_by_seq(ev.failed_logins(_events(spark, data_dir)))
-    return write_and_read(spark, failed, "failed_logins")
+    return write_and_read(spark, failed, "failed_logins", output)
 
 
 FAILED_LOGIN_LOG_SQL = _with_events("""
@@ -240,9 +241,9 @@ def _session_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.sessionize(write_and_read(spark, distinct_by_seq(events), "logons_and_logoffs"))
 
 
-def user_session_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_session_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair logons with the next logoff and write the user activity log."""
-    return write_and_read(spark, _session_log(spark, data_dir), "user_activity_log")
+    return write_and_read(spark, _session_log(spark, data_dir), "user_activity_log", output)
 
 
 SESSION_LOG_SQL = """
@@ -321,9 +322,9 @@ FROM sys_events GROUP BY CAST(ts AS DATE)
 """
 
 
-def daily_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peak_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per day: the most sessions open at once and when, to plan capacity and licences."""
-    log = write_and_read(spark, _session_log(spark, data_dir), "user_activity_log")
+    log = write_and_read(spark, _session_log(spark, data_dir), "user_activity_log", output)
     return ev.daily_peak_sessions(log, _events(spark, data_dir).agg(F.max("ts").alias("last_ts")))
 
 
@@ -336,7 +337,8 @@ steps AS (SELECT logon_time AS moment, 1 AS step FROM sessions
           UNION ALL SELECT moment, 0 FROM days),
 net AS (SELECT moment, sum(step) AS step FROM steps GROUP BY moment),
 levels AS (SELECT moment, sum(step) OVER (ORDER BY moment) AS n FROM net)
-SELECT CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak_sessions, moment AS peak_at FROM levels
+SELECT CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak_sessions, moment AS peak_at
+FROM levels
 QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
 """
 

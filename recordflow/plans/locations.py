@@ -49,14 +49,16 @@ FROM locations
 """
 
 
-def location_insert_max_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_insert_max_id(spark: SparkSession, data_dir: str,
+                           output: str | None = None) -> DataFrame:
     """Insert every request with id = largest existing id + its rank in ``req_seq`` order."""
     locations = _locations(spark, data_dir)
     top = locations.agg(F.coalesce(F.max("location_id"), F.lit(0)).alias("m")).scalar()
     ranked = _ranked_requests(spark, data_dir).withColumn(
         "location_id", (top + F.col("rank")).cast("bigint"))
     new_rows = ranked.select("location_id", *ADDRESS)
-    write_table(locations.unionByName(new_rows), new_output_dir(spark, "locations_enlarged"))
+    write_table(locations.unionByName(new_rows),
+                output or new_output_dir(spark, "locations_enlarged"))
     return ranked.select("req_seq", "location_id", *ADDRESS)
 
 
@@ -69,7 +71,8 @@ FROM location_requests
 """
 
 
-def location_insert_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_insert_procedure(spark: SparkSession, data_dir: str,
+                              output: str | None = None) -> DataFrame:
     """Insert requests one at a time with id = count of ids + 1; a taken id rejects.
 
     Writes the new locations table and keeps rejected requests as data.
@@ -85,7 +88,7 @@ def location_insert_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = ranked.withColumn("location_id", tried).withColumn(
         "status", F.when(inserted, F.lit("inserted")).otherwise(F.lit("rejected")))
     stored = write_and_read(spark, decided, "location_requests_decided")
-    out = new_output_dir(spark, "locations_procedure")
+    out = output or new_output_dir(spark, "locations_procedure")
     new_rows = stored.filter(F.col("status") == "inserted").select(*LOCATIONS.fieldNames())
     write_table(locations.unionByName(new_rows), f"{out}/locations")
     write_table(stored.filter(F.col("status") == "rejected"), f"{out}/rejected")

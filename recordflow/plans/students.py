@@ -179,7 +179,8 @@ FROM students
 """
 
 
-def delete_one_student(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def delete_one_student(spark: SparkSession, data_dir: str, name: str | None = None,
+                       output: str | None = None) -> DataFrame:
     """``deleteOne`` of the first student with the name and science below 80.
 
     The remaining collection is written to a new folder.
@@ -187,7 +188,7 @@ def delete_one_student(spark: SparkSession, data_dir: str, name: str | None = No
     students = _students(spark, data_dir)
     pred = (F.col("name") == _name_param(students, name)) & (F.col("scores.science") < 80)
     mutation = delete_one(students, pred, _by_id())
-    return write_and_read(spark, mutation.table, "students_remaining").select("_id")
+    return write_and_read(spark, mutation.table, "students_remaining", output).select("_id")
 
 
 DELETE_ONE_STUDENT_SQL = """
@@ -199,7 +200,7 @@ WHERE _id IS DISTINCT FROM (
 
 
 def student_document_updates(spark: SparkSession, data_dir: str,
-                             name: str | None = None) -> DataFrame:
+                             name: str | None = None, output: str | None = None) -> DataFrame:
     """The four updates of the exercise, in order, each seeing the previous ones.
 
     1. first student with the name gets age 25;
@@ -216,7 +217,7 @@ def student_document_updates(spark: SparkSession, data_dir: str,
                        {"scores": inc_field("scores", "science", 5, SCORES)}, _by_id()).table
     step4 = update_where(step3, (F.col("scores.science") < 80) & (F.col("age") > 22),
                          {"scores": inc_field("scores", "math", 5, SCORES)}).table
-    stored = write_and_read(spark, step4.select(*STUDENTS.fieldNames()), "students_updated")
+    stored = write_and_read(spark, step4.select(*STUDENTS.fieldNames()), "students_updated", output)
     return _flat(stored, "_id", "name", "age", "math", "science", "status")
 
 
@@ -239,7 +240,8 @@ FROM s3
 
 # ---------------------------------------------------------------- loading with a declared schema
 
-def load_student_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_student_collection(spark: SparkSession, data_dir: str,
+                            output: str | None = None) -> DataFrame:
     """Load students with the declared nested schema into a collection with unique ``_id``.
 
     Documents with a null ``_id``, or whose ``_id`` appeared earlier in file
@@ -254,7 +256,7 @@ def load_student_collection(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("_id").agg(F.min("_pos").alias("_first")))
     marked = located.join(firsts, "_id", "left").withColumn(
         "_keep", F.coalesce(F.col("_pos") == F.col("_first"), F.lit(False)))
-    out = new_output_dir(spark, "student_collection")
+    out = output or new_output_dir(spark, "student_collection")
     write_table(marked.filter(~F.col("_keep")).select(*STUDENTS.fieldNames()), f"{out}/refused")
     loaded = write_and_read(spark, marked.filter(F.col("_keep")).select(*STUDENTS.fieldNames()),
                             "student_collection", f"{out}/collection")

@@ -20,18 +20,19 @@ def transfer_settlement_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.select("seq", "status")
 
 
-def account_balances_after_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_balances_after_transfers(spark: SparkSession, data_dir: str,
+                                     output: str | None = None) -> DataFrame:
     """Every account's balance after settlement, written as a new balances table."""
     _, balances = _settle(spark, data_dir)
-    return write_and_read(spark, balances, "account_balances")
+    return write_and_read(spark, balances, "account_balances", output)
 
 
-def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every account's settled payments with the balance after each, written as a table."""
     status, _ = _settle(spark, data_dir)
     lines = statements_of(read_table(spark, data_dir, "accounts"),
                           read_table(spark, data_dir, "transfers"), status)
-    return write_and_read(spark, lines, "account_statements")
+    return write_and_read(spark, lines, "account_statements", output)
 
 
 def transfer_settlement_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
