@@ -1,112 +1,94 @@
 """Continuous session pairing: logons closed by the actor's next logoff.
 
 Events may arrive hours late, and a session's outcome depends on the order
-of its actor's events by time.  The stateful operator therefore buffers
-each actor's events until the watermark passes them, then processes them
-in order of time and ``seq``, exactly as the batch job does.  State per
-actor is the buffer plus the open logons.  A logoff clears all of an
-actor's open logons, so open state only builds up for actors who stop
-logging off; ``forget_after_days`` optionally drops logons open longer than
-that.  A closed session is emitted once and never
-changed.  Repeated deliveries collapse in the buffer by ``seq``; a copy
-arriving after its original was processed is behind the watermark and is
-discarded by Spark as late.
-
-Rows whose event is ``heartbeat`` only advance event time (a quiet stream
-can send them so buffered events are released); they open nothing.
+of its actor's events by time.  Each micro-batch therefore settles only the
+events older than the latest time seen less the allowed delay, and pairs them
+with the batch job's own operator, which spreads a busy actor over many tasks.
+What is left goes to a state table for the next batch: events still waiting,
+open logons, and the latest time seen.
+
+A batch that is tried again finds what its first attempt wrote, so a closed
+session is written once and never changed.  Rows whose event is ``HEARTBEAT``
+only advance the time seen (a quiet stream can send them so waiting events are
+settled); they open nothing.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.text import wall_seconds
-from recordflow.streaming.sources import with_event_time
+from recordflow.operators.events import sessionize
 
 #: How late an event may arrive and still be paired in its place.
-DEFAULT_DELAY = "7 hours"
+DEFAULT_DELAY_HOURS = 7
 HEARTBEAT = "HEARTBEAT"
 
 SESSION_SCHEMA = ("logon_seq long, actor string, logon_time timestamp_ntz, "
                   "logoff_time timestamp_ntz, duration_minutes decimal(18,2)")
-STATE_SCHEMA = ("pend_seq array<long>, pend_ms array<long>, pend_off array<boolean>, "
-                "open_seq array<long>, open_ms array<long>")
-
-_CENT = Decimal("0.01")
-
-
-def _minutes(ms: int) -> Decimal:
-    return (Decimal(ms) / Decimal(60000)).quantize(_CENT, rounding=ROUND_HALF_UP)
-
-
-def _pairing(forget_ms: int | None):
-    def pair(key: tuple, batches: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        actor = key[0]
-        pending: dict[int, tuple[int, bool]] = {}
-        opens: list[tuple[int, int]] = []
-        if state.exists:
-            ps, pm, po, os_, om = state.get
-            pending = {s: (m, o) for s, m, o in zip(ps, pm, po)}
-            opens = list(zip(om, os_))
-        for pdf in batches:
-            for seq, event, ms in zip(pdf["seq"].tolist(), pdf["event"].tolist(),
-                                      pdf["ms"].tolist()):
-                if event == HEARTBEAT:
-                    continue
-                pending.setdefault(seq, (ms, event == "LOGOFF"))
-        watermark = state.getCurrentWatermarkMs()
-        ready = sorted((ms, seq, off) for seq, (ms, off) in pending.items() if ms < watermark)
-        out = []
-        for ms, seq, off in ready:
-            del pending[seq]
-            if not off:
-                opens.append((ms, seq))
-            elif opens:
-                duration = _minutes(ms - max(opens)[0])
-                out.extend((lseq, actor, lms, ms, duration) for lms, lseq in opens)
-                opens = []
-        if forget_ms is not None:
-            opens = [o for o in opens if o[0] >= watermark - forget_ms]
-        if actor is None or not (pending or opens):
-            if state.exists:
-                state.remove()
-        else:
-            state.update((list(pending), [m for m, _ in pending.values()],
-                          [o for _, o in pending.values()],
-                          [s for _, s in opens], [m for m, _ in opens]))
-            dues = [m for m, _ in pending.values()]
-            if forget_ms is not None:
-                dues += [m + forget_ms for m, _ in opens]
-            if dues:
-                state.setTimeoutTimestamp(max(min(dues), watermark + 1))
-        if out:
-            frame = pd.DataFrame(out, columns=["logon_seq", "actor", "logon_ms", "logoff_ms",
-                                               "duration_minutes"])
-            yield pd.DataFrame({
-                "logon_seq": frame["logon_seq"].astype("int64"),
-                "actor": frame["actor"],
-                "logon_time": pd.to_datetime(frame["logon_ms"], unit="ms"),
-                "logoff_time": pd.to_datetime(frame["logoff_ms"], unit="ms"),
-                "duration_minutes": frame["duration_minutes"],
-            })
-
-    return pair
-
-
-def session_stream(events: DataFrame, delay: str = DEFAULT_DELAY,
-                   forget_after_days: int | None = None) -> DataFrame:
-    """Closed sessions from a stream of the event log, each emitted once."""
-    timed = with_event_time(events).withWatermark("event_time", delay)
-    wanted = timed.filter(F.col("event").isin("LOGON", "LOGOFF", HEARTBEAT)).select(
-        "actor", "seq", "event", (wall_seconds("ts") * 1000).alias("ms"), "event_time")
-    return wanted.groupBy("actor").applyInPandasWithState(
-        _pairing(None if forget_after_days is None else forget_after_days * 86_400_000),
-        SESSION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+STATE_SCHEMA = "seq long, ts timestamp_ntz, actor string, event string"
+
+
+def _latest(events: DataFrame) -> int | None:
+    return events.agg(F.max(wall_seconds("ts"))).first()[0]
+
+
+def _since(limit: int | None) -> F.Column:
+    """Whether an event is no older than ``limit``; without a limit every event is."""
+    return F.lit(True) if limit is None else wall_seconds("ts") >= limit
+
+
+def start_session_stream(events: DataFrame, sink: str, state: str, checkpoint: str,
+                         delay_hours: int = DEFAULT_DELAY_HOURS,
+                         forget_after_days: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Write each session of an event-log stream to ``sink`` once it has closed.
+
+    ``state`` is a folder for what later batches need; a batch reads only its
+    predecessor's part.  A logoff clears all of an actor's open logons, so state
+    only builds up for actors who stop logging off; ``forget_after_days`` drops
+    logons open longer than that.  Copies of an event count once.  Events without
+    time or actor close nothing and are left out, as are those later than the delay.
+    """
+    delay = delay_hours * 3600
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = (spark.read.schema(STATE_SCHEMA).parquet(f"{state}/batch_id={batch_id - 1}")
+                  if batch_id else spark.createDataFrame([], STATE_SCHEMA))
+        came = batch.select("seq", "ts", "actor", "event")
+        seen = _latest(before.filter(F.col("event") == HEARTBEAT))
+        settled = None if seen is None else seen - delay
+        now = max((t for t in (seen, _latest(came)) if t is not None), default=None)
+
+        timely = came.filter(_since(settled) & F.col("ts").isNotNull())
+        known = (before.union(timely)
+                 .filter(F.col("event").isin("LOGON", "LOGOFF") & F.col("actor").isNotNull())
+                 .dropDuplicates(["seq"]).persist())
+        waiting = _since(None if now is None else now - delay)
+        log = sessionize(known.filter(~waiting)).persist()
+
+        folder = f"{sink}/batch_id={batch_id}"
+        spark.createDataFrame([], SESSION_SCHEMA).write.mode("append").parquet(folder)
+        written = spark.read.schema(SESSION_SCHEMA).parquet(folder).select("logon_seq")
+        (log.filter(F.col("logoff_time").isNotNull()).join(written, "logon_seq", "left_anti")
+         .write.mode("append").parquet(folder))
+
+        still_open = log.filter(F.col("logoff_time").isNull())
+        if forget_after_days is not None and now is not None:
+            oldest = now - delay - forget_after_days * 86_400
+            still_open = still_open.filter(wall_seconds("logon_time") >= oldest)
+        clock = before.union(came).agg(F.max("ts").alias("ts")).select(
+            F.lit(None).cast("long"), "ts", F.lit(None).cast("string"), F.lit(HEARTBEAT))
+        (known.filter(waiting)
+         .union(still_open.select("logon_seq", "logon_time", "actor", F.lit("LOGON")))
+         .union(clock).write.mode("append").parquet(f"{state}/batch_id={batch_id}"))
+        log.unpersist()
+        known.unpersist()
+
+    writer = events.writeStream.foreachBatch(pair).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

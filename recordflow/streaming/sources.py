@@ -1,20 +1,13 @@
-"""Stream sources and sinks shared by the streaming jobs.
+"""Stream sources shared by the streaming jobs.
 
 Logs arrive as files in a landing folder; each micro-batch reads a bounded
-number of new files.  Event times in the logs are wall-clock
-``timestamp_ntz``, which watermarks do not accept, so ``with_event_time``
-derives an instant by reading the wall clock as UTC.  The conversion does
-not depend on the session time zone and has no daylight-saving gaps.
+number of new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from recordflow.functions.text import wall_seconds
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -22,20 +15,3 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType,
     """A stream of the files landing in ``folder``, read with a declared schema."""
     return (spark.readStream.schema(schema).format(fmt)
             .option("maxFilesPerTrigger", files_per_batch).load(folder))
-
-
-def with_event_time(df: DataFrame, ts: str = "ts", name: str = "event_time") -> DataFrame:
-    """Add an event-time instant for watermarks, derived from a wall-clock column."""
-    return df.withColumn(name, F.timestamp_seconds(wall_seconds(ts)))
-
-
-def append_to(df: DataFrame, sink: str, checkpoint: str,
-              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append a stream to Parquet files with exactly-once output through its checkpoint."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()

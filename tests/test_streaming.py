@@ -7,14 +7,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 from decimal import Decimal
 
+import pytest
+
 from recordflow.operators.changes import distinct_by_seq, sync_replica
+from recordflow.operators.events import sessionize
 from recordflow.sources.tables import EMP_CHANGES, SYS_EVENTS
 from recordflow.streaming.logs import (audit_rows, ddl_flag_rows, failed_login_rows,
                                        start_log_stream)
 from recordflow.streaming.replica import replica_view, start_replica_stream
+from recordflow.streaming.sessions import start_session_stream
 from recordflow.streaming.sources import read_file_stream
 
 T0 = dt.datetime(2026, 2, 1, 9, 0, 0)
@@ -87,3 +92,55 @@ def test_replica_stream_equals_batch_sync(spark, scratch):
     feed = distinct_by_seq(spark.createDataFrame(rows, EMP_CHANGES))
     want = sorted(tuple(r) for r in sync_replica(base, feed, "employee_id").collect())
     assert got == want
+
+
+def _session_events():
+    """Three actors, one with most events; some arrive hours late, and some of them twice."""
+    rng, rows = random.Random(11), []
+    for seq in range(1, 241):
+        actor = rng.choice(["HR", "HR", "HR", "ANN", "BOB"])
+        late = dt.timedelta(hours=rng.choice([0, 0, 0, 2, 6]))
+        event = rng.choice(["LOGON", "LOGON", "LOGOFF", "SERVERERROR"])
+        rows.append((seq, T0 + dt.timedelta(minutes=20 * seq) - late, actor, event, None, None,
+                     None, None, "t"))
+    return rows
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_session_stream_equals_batch_pairing(spark, scratch, fails):
+    rows = _session_events()
+    odd = [(900, None, "HR", "LOGON", None, None, None, None, "t"),
+           (901, T0, None, "LOGON", None, None, None, None, "t")]
+    beat = (999, T0 + dt.timedelta(days=9), None, "HEARTBEAT", None, None, None, None, "t")
+    parts = [rows[:70] + odd, rows[60:130], rows[130:200] + rows[:20], rows[190:], [beat]]
+    folders = [f"{scratch}/{name}" for name in ("sink", "state", "cp")]
+    for i, part in enumerate(parts):
+        _land(spark, part, scratch, f"f{i}", SYS_EVENTS)
+        if i == 1:
+            continue  # two files wait for the next start
+        stream = read_file_stream(spark, f"{scratch}/landing", SYS_EVENTS)
+        start_session_stream(stream, *folders).awaitTermination()
+        if fails:
+            # As if the job had died after writing, before the batch was marked as done.
+            last = max(os.listdir(f"{scratch}/cp/commits"), key=lambda n: (n.isdigit(), n))
+            for name in (last, f".{last}.crc"):
+                os.remove(f"{scratch}/cp/commits/{name}")
+            stream = read_file_stream(spark, f"{scratch}/landing", SYS_EVENTS)
+            start_session_stream(stream, *folders).awaitTermination()
+    batch = sessionize(spark.createDataFrame(rows, SYS_EVENTS)).filter("logoff_time IS NOT NULL")
+    got = spark.read.parquet(folders[0]).drop("batch_id").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, batch.collect())) and len(got) > 50
+
+
+def test_session_stream_forgets_old_logons(spark, scratch):
+    def event(seq, day, name):
+        return (seq, T0 + dt.timedelta(days=day), "ANN", name, None, None, None, None, "t")
+
+    for i, part in enumerate([[event(1, 0, "LOGON"), event(2, 9, "LOGON")],
+                              [event(3, 10, "LOGOFF"), event(4, 11, "HEARTBEAT")]]):
+        _land(spark, part, scratch, f"f{i}", SYS_EVENTS)
+        stream = read_file_stream(spark, f"{scratch}/landing", SYS_EVENTS)
+        start_session_stream(stream, f"{scratch}/sink", f"{scratch}/state", f"{scratch}/cp",
+                             forget_after_days=5).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/sink").select("logon_seq", "duration_minutes").collect()
+    assert [tuple(r) for r in got] == [(2, Decimal("1440.00"))]
