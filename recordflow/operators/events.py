@@ -150,28 +150,25 @@ def sessionize(events: DataFrame) -> DataFrame:
     A logoff with nothing open is ignored; logons never closed keep null
     logoff time and duration.
 
-    Logons between the k-th and (k+1)-th logoff of an actor form group k and
-    are closed together by logoff k+1, so the job needs only a running count
-    of logoffs (split by hour for hot actors), one aggregate per group and
-    two equi-joins.
+    Logons between the k-th and (k+1)-th logoff of an actor form a group that
+    logoff k+1 closes, so the job needs only a running count of logoffs (split
+    by hour for hot actors), one aggregate per group and one equi-join.
     """
     ev = events.filter(F.col("event").isin("LOGON", "LOGOFF")).select("seq", "ts", "actor",
                                                                       "event")
-    counted = running_count(ev, ["actor"], [F.col("ts"), F.col("seq")],
-                            F.col("event") == "LOGOFF", time_bucket("ts"), "_offs_before")
-    logons = counted.filter(F.col("event") == "LOGON").select(
-        F.col("seq").alias("logon_seq"), "actor", F.col("ts").alias("logon_time"),
-        F.col("_offs_before").alias("_grp"))
-    logoffs = counted.filter(F.col("event") == "LOGOFF").select(
-        "actor", F.col("_offs_before").alias("_grp"), F.col("ts").alias("logoff_time"))
-    latest = logons.groupBy("actor", "_grp").agg(
-        F.max(F.struct("logon_time", "logon_seq")).alias("_latest"))
-    closed = latest.join(logoffs, ["actor", "_grp"]).select(
-        "actor", "_grp", "logoff_time",
-        minutes_between(F.col("_latest.logon_time"), F.col("logoff_time"))
-        .alias("duration_minutes"))
-    return logons.join(closed, ["actor", "_grp"], "left").select(
-        "logon_seq", "actor", "logon_time", "logoff_time", "duration_minutes")
+    is_off = F.col("event") == "LOGOFF"
+    counted = running_count(ev, ["actor"], [F.col("ts"), F.col("seq")], is_off, time_bucket("ts"),
+                            "_grp")
+    closed = (counted.groupBy("actor", "_grp")
+              .agg(F.max(F.when(~is_off, F.col("ts"))).alias("_latest"),
+                   F.max(F.when(is_off, F.col("ts"))).alias("logoff_time"))
+              .filter("_latest IS NOT NULL AND logoff_time IS NOT NULL")
+              .select("actor", "_grp", "logoff_time",
+                      minutes_between(F.col("_latest"), F.col("logoff_time"))
+                      .alias("duration_minutes")))
+    return counted.filter(~is_off).join(closed, ["actor", "_grp"], "left").select(
+        F.col("seq").alias("logon_seq"), "actor", F.col("ts").alias("logon_time"), "logoff_time",
+        "duration_minutes")
 
 
 def open_sessions(session_log: DataFrame) -> DataFrame:
