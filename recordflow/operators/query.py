@@ -14,6 +14,11 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.ordering import with_position
+
+#: Up to so many leading rows are kept and numbered in one task.
+HEAD_ROWS = 100_000
+
 _COMPARE = {
     "$gt": lambda c, v: c > v, "$gte": lambda c, v: c >= v,
     "$lt": lambda c, v: c < v, "$lte": lambda c, v: c <= v,
@@ -74,25 +79,27 @@ def find_first(df: DataFrame, pred: Column | None = None,
     return matched.orderBy(*(order or [F.col("_id").asc()])).limit(1)
 
 
-def _number_bounded(top: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    # Only used on the output of a limit, so one partition holds a bounded number of rows.
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
 def first_rows(df: DataFrame, n: int, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Top ``n`` rows by ``order`` with their position; a bounded top-k, never a global sort."""
-    return _number_bounded(df.orderBy(*order).limit(n), order, name)
+    """The first ``n`` rows by ``order``, which must be total, with their position from 1.
+
+    A short head is a bounded top-k; beyond ``HEAD_ROWS`` all rows are numbered in parallel.
+    """
+    if n > HEAD_ROWS:
+        return with_position(df, order, name).filter(F.col(name) <= n)
+    return df.orderBy(*order).limit(n).withColumn(
+        name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def skip_rows(df: DataFrame, n: int, order: Sequence[Column], key: str = "_id") -> DataFrame:
-    """Every row except the first ``n`` by ``order``: an anti-join against the top-n keys."""
+    """Every row except the first ``n`` by ``order``; ``key`` must be unique."""
+    if n > HEAD_ROWS:
+        return with_position(df, order, "_position").filter(F.col("_position") > n) \
+            .drop("_position")
     head = df.orderBy(*order).limit(n).select(key)
-    # At most n keys: a proven small side.
     return df.join(F.broadcast(head), key, "left_anti")
 
 
 def page(df: DataFrame, skip: int, size: int, order: Sequence[Column],
          name: str = "position") -> DataFrame:
     """Rows ``skip+1 .. skip+size`` by ``order`` with their positions."""
-    numbered = _number_bounded(df.orderBy(*order).limit(skip + size), order, name)
-    return numbered.filter(F.col(name) > skip)
+    return first_rows(df, skip + size, order, name).filter(F.col(name) > skip)

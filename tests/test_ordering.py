@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from recordflow.operators import query
 from recordflow.operators.ordering import last_before, min_after, running_count, seq_bucket
 
 
@@ -58,3 +60,15 @@ def test_last_before_and_min_after_across_buckets(spark):
             want_low[seq] = min(later) if later else None
     assert last == want_last
     assert low == want_low
+
+
+@pytest.mark.parametrize("head_rows", [0, 1000])
+def test_deep_pages_equal_shallow_ones(spark, monkeypatch, head_rows):
+    monkeypatch.setattr(query, "HEAD_ROWS", head_rows)
+    df = spark.range(1, 201).withColumnRenamed("id", "_id").repartition(5)
+    order = [F.col("_id").desc()]
+    first = query.first_rows(df, 3, order).collect()
+    assert sorted(map(tuple, first)) == [(198, 3), (199, 2), (200, 1)]
+    paged = query.page(df, 120, 2, order).collect()
+    assert sorted(map(tuple, paged)) == [(79, 122), (80, 121)]
+    assert sorted(r[0] for r in query.skip_rows(df, 195, order).collect()) == [1, 2, 3, 4, 5]
