@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import text_terms
 
 
-def query_terms(query: str) -> list[str]:
-    """Split a query into its terms with the same rule as the index (Python side)."""
+def split_terms(query: str) -> list[str]:
+    """The terms of a query in order, by the same rule as the index (Python side)."""
     import regex
     folded = query.replace("\u0130", "I").lower()
-    return sorted(set(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", folded)))
+    return regex.findall(r"[\p{L}\p{M}\p{Nd}]+", folded)
+
+
+def query_terms(query: str, stop_words: Sequence[str] = ()) -> list[str]:
+    """The distinct terms of a query, without those on the stop list."""
+    return sorted(set(split_terms(query)) - set(stop_words))
 
 
 def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
@@ -45,9 +50,13 @@ def has_any_term(fields: Sequence[str], terms: Sequence[str]) -> Column:
     return F.coalesce(reduce(lambda a, b: a | b, checks), F.lit(False))
 
 
-def text_search(df: DataFrame, postings: DataFrame, query: str, id_col: str) -> DataFrame:
-    """Documents holding any query term (terms are ORed), through the postings table."""
-    hits = postings.filter(F.col("term").isin(query_terms(query))).select(id_col)
+def text_search(df: DataFrame, postings: DataFrame, query: str, id_col: str,
+                stop_words: Sequence[str] = ()) -> DataFrame:
+    """Documents holding any query term (terms are ORed), through the postings table.
+
+    Terms on the stop list are ignored; a query of nothing else finds nothing.
+    """
+    hits = postings.filter(F.col("term").isin(query_terms(query, stop_words))).select(id_col)
     return df.join(hits, id_col, "left_semi")
 
 

@@ -7,11 +7,11 @@ paging keep only the rows they need in each task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.arithmetic import add_step
-from recordflow.operators import search
+from recordflow.operators import ranked_search, search
 from recordflow.operators.aggregates import average_of, count_rows, group_count_ranked
 from recordflow.operators.mutations import find_one_and_delete, find_one_and_update, update_one
 from recordflow.operators.ordering import with_position
@@ -309,3 +309,26 @@ def book_text_search_indexed(spark: SparkSession, data_dir: str, query: str = "R
 
 
 BOOK_TEXT_SEARCH_INDEXED_SQL = BOOK_TEXT_SEARCH_ROAD_SQL
+
+
+def book_search_ranked(spark: SparkSession, data_dir: str, words: str = "the red bolt",
+                       phrases: tuple[str, ...] = ("the road",), index: str | None = None) -> DataFrame:
+    """The ten books that fit words and phrases best, for a reader who wants good matches first.
+
+    ``index`` is where the ranked index is written; a new folder if not given.
+    """
+    books = _books(spark, data_dir)
+    ranked = write_and_read(spark, ranked_search.build_ranked_index(books, "_id", TEXT_FIELDS),
+                            "ranked_book_index", index)
+    best = ranked_search.ranked_search(ranked, books.count(), "_id", words, phrases)
+    place = F.row_number().over(Window.orderBy(F.col("score").desc(), "_id")).cast("long")
+    return best.join(books, "_id").select(place.alias("position"), "_id", "title", "score")
+
+
+def book_search_misspelt(spark: SparkSession, data_dir: str, query: str = "Raod Bolt") -> DataFrame:
+    """Books that a reader looks for with a typing error in the words."""
+    postings = book_text_index_build(spark, data_dir)
+    misspellings = write_and_read(spark, ranked_search.build_misspelling_index(postings),
+                                  "misspelt_book_terms")
+    found = ranked_search.forgiving_search(postings, misspellings, query, "_id")
+    return found.join(_books(spark, data_dir), "_id").select("_id", "title", "n_found", "n_exact")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import events as ev
+from recordflow.operators import investigation as inv
 from recordflow.operators.changes import distinct_by_seq
 from recordflow.session import new_output_dir
 from recordflow.sources.sinks import (ddl_for, fits_lengths, split_by_fit, write_and_read,
@@ -362,3 +363,52 @@ b AS (SELECT *, sum(CASE WHEN linked THEN 0 ELSE 1 END) OVER (
 SELECT actor, min(ts) AS started_at, max(ts) AS ended_at, CAST(count(*) AS BIGINT) AS n_failed
 FROM b GROUP BY actor, burst
 """
+
+
+# ---------------------------------------------------------------- investigations
+
+def sessions_at_policy_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was logged on at each breach of the DDL policies, for the investigation that follows."""
+    policies = distinct_by_seq(ev.ddl_policies(_events(spark, data_dir)).filter(~F.col("allowed")))
+    return inv.sessions_at_breaches(policies, user_session_log(spark, data_dir))
+
+
+SESSIONS_AT_POLICY_BREACH_SQL = SESSION_LOG_SQL + """,
+b AS (SELECT DISTINCT seq, ts, actor,
+             CAST(CASE event WHEN 'ALTER' THEN -20002 ELSE -20003 END AS INTEGER) AS error_code
+      FROM sys_events
+      WHERE (event = 'ALTER' AND obj_owner = 'HR' AND obj_name = 'EMPLOYEES'
+             AND (hour(ts) < 8 OR hour(ts) >= 18)) OR (event = 'DROP' AND obj_name = 'AUDIT_LOG'))
+SELECT b.seq AS breach_seq, error_code, logon_seq, s.actor AS session_actor,
+       coalesce(s.actor = b.actor, false) AS same_actor,
+       CAST(round(CAST(epoch(b.ts) - epoch(logon_time) AS DECIMAL(20,0)) / 60, 2)
+            AS DECIMAL(18,2)) AS minutes_open
+FROM b LEFT JOIN sessions s
+  ON logon_time <= b.ts AND (logoff_time IS NULL OR b.ts < logoff_time)
+"""
+
+
+def drops_after_guessed_password(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects dropped in a session that began after wrong passwords, a sign of a stolen account."""
+    return inv.drops_after_guesses(distinct_by_seq(_events(spark, data_dir)))
+
+
+DROPS_AFTER_GUESSED_PASSWORD_SQL = _with_events("""
+, c AS (SELECT *, sum(CASE WHEN event = 'SERVERERROR' AND error_code = 1017 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY actor ORDER BY ts, seq) AS wrong FROM e),
+l AS (SELECT *, wrong - coalesce(lag(wrong) OVER (PARTITION BY actor ORDER BY ts, seq), 0) AS n_failed
+      FROM c WHERE event = 'LOGON'),
+s AS (SELECT actor, ts, seq, n_failed FROM l WHERE n_failed >= 3
+      UNION ALL SELECT actor, ts, seq, NULL FROM e WHERE event = 'LOGOFF')
+SELECT d.seq, d.actor, d.ts, d.obj_owner, d.obj_name, logon_seq, n_failed
+FROM (SELECT d.seq, d.actor, d.ts, d.obj_owner, d.obj_name, s.seq AS logon_seq,
+             CAST(s.n_failed AS BIGINT) AS n_failed
+      FROM e d JOIN s ON d.actor = s.actor AND (s.ts, s.seq) < (d.ts, d.seq) WHERE d.event = 'DROP'
+      QUALIFY row_number() OVER (PARTITION BY d.seq ORDER BY s.ts DESC, s.seq DESC) = 1) d
+WHERE n_failed IS NOT NULL
+""".lstrip())
+
+
+def daily_online_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user was logged on each day, every session measured by itself, to bill usage."""
+    return inv.daily_online_time(_session_log(spark, data_dir))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recordflow.operators import graphs
 from recordflow.operators.transfers import account_statements as statements_of
-from recordflow.operators.transfers import settle, settlement_rounds
+from recordflow.operators.transfers import OK, settle, settlement_rounds
 from recordflow.sources.sinks import write_and_read
 from recordflow.sources.tables import read_table
 
@@ -39,3 +41,9 @@ def transfer_settlement_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per settlement round: transfers decided, to watch chains of onward payments grow."""
     status, _ = _settle(spark, data_dir)
     return settlement_rounds(status)
+
+
+def circular_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts among which money can travel in a circle, to look for laundering and sham turnover."""
+    status, _ = _settle(spark, data_dir)
+    return graphs.circular_payments(status.filter((F.col("status") == OK) & (F.col("amount") > 0)))
