@@ -1,7 +1,7 @@
 """Chat training text from messages with typed content parts.
 
-A message's parts are visited in order: text is escaped and kept, and each
-image, audio or document becomes a placeholder plus an entry in the list of
+A message's parts are visited in order: text is escaped and kept, text parts
+that adjoin as one, and each image, audio or document becomes a placeholder plus an entry in the list of
 attachments, with the number of tokens it will expand to.  Control strings
 begin with ``<|``.  In texts, ``<|`` gets a backslash in between (and ``<\\|``
 one more), so texts never contain a control string and can be restored.
@@ -33,6 +33,23 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("double").alias("units"))).cast(f"array<{PART}>")
 
 
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def _with_texts_joined(parts: Column) -> Column:
+    """``parts`` with neighbouring texts made one, as a control string may be split over them."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        text = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        goes_on = _is_text(part) & (F.size(done) > 0) & _is_text(last)
+        return F.when(goes_on, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), text_part(text))) \
+            .otherwise(F.concat(done, F.array(part))).cast(f"array<{PART}>")
+
+    joined = F.aggregate(parts, F.array().cast(f"array<{PART}>"), add)
+    return F.when(F.size(parts) > 1, joined).otherwise(parts)
+
+
 def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
@@ -51,16 +68,14 @@ def format_chats(messages: DataFrame, tokens_per_unit: dict[str, float] | None =
     rates = F.create_map(*[F.lit(x) for pair in (tokens_per_unit or TOKENS_PER_UNIT).items()
                            for x in pair])
     role = F.coalesce("role", F.lit(""))
-    parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
-
-    def is_text(part: Column) -> Column:
-        return F.coalesce(part["type"], F.lit("text")) == "text"
+    parts = _with_texts_joined(F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")),
+                                        lambda p: p.isNotNull()))
 
     def visit(part: Column) -> Column:
         words = escape(F.coalesce(part["text"], F.lit("")))
         marker = F.concat(F.lit("<|"), F.regexp_replace(part["type"], r"\W", "_"), F.lit("|>"))
-        return _segment(F.when(is_text(part), words).otherwise(marker),
-                        is_text(part) & (role == "assistant"))
+        return _segment(F.when(_is_text(part), words).otherwise(marker),
+                        _is_text(part) & (role == "assistant"))
 
     def attachment(part: Column) -> Column:
         tokens = F.coalesce(F.ceil(part["units"] * F.try_element_at(rates, part["type"])), F.lit(1))
@@ -74,7 +89,7 @@ def format_chats(messages: DataFrame, tokens_per_unit: dict[str, float] | None =
         "turn", role.alias("role"),
         F.concat(F.array(opening), F.transform(parts, visit),
                  F.array(_segment(F.lit(END), no_loss))).alias("segments"),
-        F.transform(F.filter(parts, lambda p: ~is_text(p)), attachment).alias("attachments"),
+        F.transform(F.filter(parts, lambda p: ~_is_text(p)), attachment).alias("attachments"),
     ).alias("message"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("message")).alias("m"))
     listed = F.flatten("m.attachments")

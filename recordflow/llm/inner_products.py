@@ -5,6 +5,10 @@ vectors of the whole table, so that their first few coordinates carry most of
 their length.  The product over these coordinates plus the product of what
 remains of both lengths bounds the score (Cauchy-Schwarz); only pairs whose
 bound reaches the query's k-th best score so far are scored in full.
+
+The table is cut into slices by length.  Every query meets the longest slice
+first.  Its k-th best score there tells which other slices can still matter, and
+it is sent to those alone.
 """
 
 from __future__ import annotations
@@ -25,12 +29,16 @@ _MOST = float(1 << 62)
 
 
 def quantized(vector: Column, scale: int = 256) -> Column:
-    """floor(scale * x) of each component; null unless all are finite and products fit a long."""
+    """floor(scale * x) of each component; null unless all are finite.
+
+    Raises an error for a vector so long that products may not fit a 64-bit integer.
+    """
     real = F.transform(vector, lambda x: x.cast("double"))
     whole = F.transform(real, lambda x: F.floor(x * scale).cast("long"))
     finite = F.forall(real, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     norm = F.aggregate(real, F.lit(0.0), lambda a, x: a + F.pow(F.abs(x) * scale + 1, F.lit(2.0)))
-    return F.when(finite & (norm < _MOST), whole)
+    too_long = F.raise_error(F.lit("a vector is too long for exact 64-bit products; use a smaller scale"))
+    return F.when(finite & (norm < _MOST), whole).when(finite, too_long.cast("array<bigint>"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -64,10 +72,11 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
 class _Block:
     """One block of queries with the best k scores and ids found so far."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, head: int, k: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, floor: np.ndarray, turn: np.ndarray,
+                 head: int, k: int):
         self.ids, self.vectors, self.k, self.head, self.turn = ids, vectors, k, head, turn
         self.turned, self.norm, self.rest = self._parts(vectors)
-        self.floor = np.full(len(ids), -np.inf)
+        self.floor = floor.copy()
         self.best = tuple(np.zeros(0, np.int64) for _ in range(3))
 
     def _parts(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +115,7 @@ class _Block:
         kept = rank < self.k
         self.best = query[kept], score[kept], near[kept]
         full = rank == self.k - 1
-        self.floor[query[full]] = score[full]
+        self.floor[query[full]] = np.maximum(self.floor[query[full]], score[full])
         return True
 
     def result(self) -> pa.RecordBatch:
@@ -115,49 +124,24 @@ class _Block:
                                ["query_id", "vec_id", "score"])
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = 4096,
-                 slice_rows: int = 16384, head: int | None = None) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` largest inner products.
+def _meet(asked: DataFrame, offered: DataFrame, cells: int, width: int, turn: np.ndarray,
+          head: int, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the best ``k`` of each cell for each of its queries.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of integers.  Rows with
-    ``is_query`` are searched for among all rows but those with their own id.
-    Ties go to the smaller id.  Rows with a null id or vector take no part; of
-    rows that repeat an id the largest vector counts; short vectors end in
-    zeros.  Blocks of queries meet slices of the table, each pair in one task
-    that streams its slice, so memory is bounded by the two block sizes.
+    ``asked`` has block, slice, floor, vec_id and vector; ``offered`` the same with the
+    length in place of ``floor``.  A score below a query's floor isn't wanted.
     """
-    rows = stored(vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL")
-                  .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-                  .agg(F.max("vector").alias("vector")), "top-vectors")
-    total, width, queries = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")),
-                                     F.count_if(is_query)).first()
-    schema = "query_id long, vec_id long, score long"
-    if not queries or not width:
-        # Without components every product is 0; there is nothing to turn or to bound.
-        width = 1
-    turn, head = _rotation(rows, width), head or max(1, width // 4)
-    blocks, slices = max(1, -(-queries // query_block)), max(1, -(-total // slice_rows))
-
-    def among(n: int, salt: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    asked = rows.filter(is_query).select(among(blocks, 1).alias("block"), every(slices).alias("slice"),
-                                         F.lit(float("inf")).alias("norm"), "vec_id", "vector")
-    offered = rows.select(every(blocks).alias("block"), among(slices, 2).alias("slice"),
-                          norm.alias("norm"), "vec_id", "vector")
-    dealt = (asked.union(offered).repartition(blocks * slices, "block", "slice")
+    dealt = (asked.select("block", "slice", F.lit(float("inf")).alias("norm"), "floor", "vec_id", "vector")
+             .union(offered.select("block", "slice", "norm", F.lit(0.0), "vec_id", "vector"))
+             .repartition(cells, "block", "slice")
              .sortWithinPartitions("block", "slice", F.col("norm").desc(), "vec_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, block, waiting, going = None, None, [], True
         for batch in batches:
             where = np.stack([batch.column(i).to_numpy() for i in (0, 1)], 1)
-            asks = np.isinf(batch.column(2).to_numpy())
-            ids, data = batch.column(3).to_numpy(), _matrix(batch.column(4), width)
+            asks, floor = np.isinf(batch.column(2).to_numpy()), batch.column(3).to_numpy()
+            ids, data = batch.column(4).to_numpy(), _matrix(batch.column(5), width)
             change = np.any(np.diff(where, axis=0) != 0, axis=1) | (np.diff(asks) != 0)
             cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(ids)]
             for low, high in zip(cuts[:-1], cuts[1:]):
@@ -168,7 +152,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block:
                         yield block.result()
                     cell, block, waiting, going = tuple(where[low]), None, [], True
                 if asks[low]:
-                    waiting.append((ids[low:high], data[low:high]))
+                    waiting.append((ids[low:high], data[low:high], floor[low:high]))
                     continue
                 if block is None and waiting:
                     block = _Block(*(np.concatenate(x) for x in zip(*waiting)), turn, head, k)
@@ -178,8 +162,76 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block:
         if block:
             yield block.result()
 
+    return dealt.mapInArrow(run, "query_id long, vec_id long, score long")
+
+
+def _in_reach(queries: DataFrame, found: DataFrame, tops: DataFrame, k: int) -> DataFrame:
+    """Queries with ``floor``, their k-th best score, and ``reach``, the last slice that may beat it.
+
+    ``tops`` has the greatest length in each slice; slices go by falling length.
+    """
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc())
+    kth = found.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+    listed = stored(tops.agg(F.transform(F.sort_array(F.collect_list(F.struct("slice", "top"))),
+                                         lambda s: s["top"]).alias("tops")), "slice-lengths").first()[0]
+    floor = F.coalesce("floor", F.lit(float("-inf")))
+    # Lengths are rounded, hence the margin; it only ever lets in a slice too many.
+    able = F.filter(F.lit(listed), lambda top: top * F.col("norm") * (1 + 1e-9) + 1 >= floor)
+    return queries.join(kth, "vec_id", "left").select(
+        "vec_id", "vector", floor.alias("floor"), (F.size(able) - 1).alias("reach"))
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = 4096,
+                 slice_rows: int = 16384, head: int | None = None) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's ``k`` largest inner products.
+
+    ``vectors`` has ``vec_id`` and ``vector``, an array of integers.  Rows with
+    ``is_query`` are searched for among all rows but those with their own id.
+    Ties go to the smaller id.  Rows with a null id or vector take no part; of
+    rows that repeat an id the largest vector counts; short vectors end in
+    zeros.  Without queries the result is empty.  Blocks of queries meet slices
+    of the table, each pair in one task that streams its slice, so memory is
+    bounded by the two block sizes.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
+    rows = stored(vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL")
+                  .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+                  .agg(F.max("vector").alias("vector")).withColumn("norm", norm), "top-vectors")
+    total, width, queries = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")),
+                                     F.count_if(is_query)).first()
+    if not queries:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    # Without components every product is 0; there is nothing to turn or to bound.
+    width = width or 1
+    turn, head = _rotation(rows, width), head or max(1, width // 4)
+    blocks, slices = -(-queries // query_block), -(-total // slice_rows)
+    sliced = stored(rows.repartitionByRange(slices, F.col("norm").desc(), "vec_id")
+                    .withColumn("slice", F.spark_partition_id()), "length-slices")
+    tops = sliced.groupBy("slice").agg(F.max("norm").alias("top"))
+    asked = sliced.filter(is_query)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block")
+
+    any_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    first = sliced.filter("slice = 0")
+    found = stored(_meet(
+        asked.select(any_block, F.lit(0).alias("slice"), F.lit(float("-inf")).alias("floor"), "vec_id", "vector"),
+        first.select(every(blocks), "slice", "norm", "vec_id", "vector"), blocks, width, turn, head, k),
+        "longest-slice")
+    far = _in_reach(asked.select("vec_id", "vector", "norm"), found, tops, k).filter("reach > 0")
+    # Queries of like reach share a block, so few blocks need the slices of short vectors.
+    far = stored(far.repartitionByRange(blocks, "reach", "vec_id")
+                 .withColumn("block", F.spark_partition_id()), "far-queries")
+    reach = far.groupBy("block").agg(F.max("reach").alias("reach"))
+    cells = reach.select("block", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("slice"))
+    wanted = far.select("block", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("slice"),
+                        "floor", "vec_id", "vector")
+    rest = _meet(wanted, sliced.join(cells, "slice").select("block", "slice", "norm", "vec_id", "vector"),
+                 max(1, cells.count()), width, turn, head, k)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (dealt.mapInArrow(run, schema).withColumn("rank", F.row_number().over(best))
+    return (found.unionAll(rest).withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

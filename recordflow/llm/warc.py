@@ -2,15 +2,18 @@
 
 Headers meet by payload digest; of equal payloads one record keeps the content
 and the others refer to it.  Archives are text parts that any WARC reader can
-read one after another.  All records of a run name the run's warcinfo record in
-their first header line, and that line is what the reader splits on: no payload
-can hold an id that was drawn after it was made.
+read one after another.
+
+The reader takes the archives of any number of runs and writers.  It splits them
+where a record may begin.  A payload can look like that too; then the length that
+its record declares tells which pieces belong together.
 """
 
 from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from recordflow.session import new_output_dir
 from recordflow.sources.tables import read_table
 
 _LINE, _GAP = "\r\n", "\r\n\r\n"
+#: What stands between two records, up to the last digit of the version.
+_NEXT = f"{_GAP}WARC/1."
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -85,27 +90,65 @@ def write_archives(pages: DataFrame, path: str | None = None, least_bytes: int =
 
 
 def _header(name: str) -> Column:
-    return F.regexp_extract("head", rf"(?:^|\n){name}: ([^\r]*)", 1)
+    return F.regexp_extract("head", rf"(?i)(?:^|\n){name}: *([^\r]*)", 1)
+
+
+def _number_records(pieces: pd.DataFrame) -> pd.DataFrame:
+    """Give the pieces of one file, of which only sizes are here, the number of their record."""
+    pieces = pieces.sort_values(["block", "at"])
+    records, record, missing = [], -1, 0
+    for size, short in zip(pieces["size"], pieces["missing"]):
+        if missing > 0:
+            missing -= len(_NEXT) + size
+        else:
+            record, missing = record + 1, short
+        records.append(record)
+    return pieces.assign(record=records)[["file", "at", "record"]]
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """(value, head, missing) of every record; ``missing`` is below 0 if bytes follow the content.
+
+    Only files with a record that goes on beyond its piece are put together anew.
+    """
+    def measured(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("head", F.substring_index("value", _GAP, 1))
+        size = F.octet_length("head") + len(_GAP) + F.coalesce(
+            _header("Content-Length").try_cast("long"), F.lit(0))
+        return rows.withColumn("missing", size - F.octet_length("value"))
+
+    pieces = measured(spark.read.option("lineSep", _NEXT).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")))
+    torn = stored(pieces.filter("missing > 0").select("file").distinct(), "torn-archives")
+    whole = pieces.join(torn, "file", "left_anti").select("value", "head", "missing")
+    if not torn.limit(1).count():
+        return whole
+    parts = pieces.join(torn, "file", "left_semi")
+    numbers = parts.select("file", "block", "at", F.octet_length("value").alias("size"), "missing") \
+        .groupBy("file").applyInPandas(_number_records, "file string, at long, record long")
+    joined = parts.join(numbers, ["file", "at"]).groupBy("file", "record").agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("block", "at", "value"))), lambda p: p["value"]), _NEXT)
+        .alias("value"))
+    return whole.unionAll(measured(joined).select("value", "head", "missing"))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """(page_id, url, record_type, refers_to, payload_digest, payload_bytes, html) of all records.
+    """(page_id, url, record_type, refers_to, payload_digest, payload_bytes, html) of all pages.
 
     Size and digest of a response come from its content, those of a revisit
-    from its headers; a revisit has no html.
+    from its headers; a revisit has no html.  Pages of other writers have no
+    ``page_id``.  Records of other types are left out.
     """
-    lines = spark.read.option("lineSep", _LINE).text(path)
-    mark = lines.filter("_metadata.file_block_start = 0 AND value LIKE 'WARC-Warcinfo-ID: %'").first()
-    separator = f"WARC/1.1{_LINE}{mark['value']}{_LINE}"
-    rest = F.expr("substr(value, length(head) + 5)")
-    content = F.expr(f"substr(block, length(http) + 5, length(block) - length(http) - {2 * len(_GAP)})")
     page = r"<urn:page:[^:]*:(-?\d*)>"
-    parsed = (spark.read.option("lineSep", separator).text(path).filter("value != ''")
-              .withColumn("head", F.substring_index("value", _GAP, 1)).withColumn("block", rest)
-              .withColumn("http", F.substring_index("block", _GAP, 1))
-              .withColumn("record_type", _header("WARC-Type")).filter("record_type != 'warcinfo'"))
+    parsed = (_records(spark, path).withColumn("record_type", _header("WARC-Type"))
+              .filter(F.col("record_type").isin("response", "revisit"))
+              .withColumn("block", F.expr("substr(value, length(head) + 5, "
+                                          "length(value) - length(head) - 4 + least(missing, 0))"))
+              .withColumn("http", F.substring_index("block", _GAP, 1)))
     response = F.col("record_type") == "response"
-    length = F.regexp_extract("http", r"Content-Length: (\d+)", 1).cast("long")
+    content = F.expr("substr(block, length(http) + 5)")
+    length = F.regexp_extract("http", r"(?i)Content-Length: *(\d+)", 1).try_cast("long")
 
     def number(name: str) -> Column:
         return F.regexp_extract(_header(name), page, 1).try_cast("long")

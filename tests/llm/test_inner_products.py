@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.llm import inner_products
 from recordflow.llm.inner_products import nearest_embeddings, quantized, top_products
 from recordflow.sources.tables import read_table
 
@@ -54,6 +55,31 @@ def test_few_or_no_rows(spark):
 
 
 def test_quantizing(spark):
-    rows = [([0.5, -0.001],), ([None, 1.0],), ([math.nan],), ([math.inf],), (None,), ([1e30],), ([],)]
+    rows = [([0.5, -0.001],), ([None, 1.0],), ([math.nan],), ([math.inf],), (None,), ([8e6],), ([],)]
     got = spark.createDataFrame(rows, "v array<double>").select(quantized(F.col("v"))).collect()
-    assert [r[0] for r in got] == [[128, -1], None, None, None, None, None, []]
+    assert [r[0] for r in got] == [[128, -1], None, None, None, None, [2_048_000_000], []]
+    for large in (9e6, 1e30):
+        with pytest.raises(Exception, match="too long"):
+            spark.createDataFrame([([large],)], "v array<double>").select(quantized(F.col("v"))).collect()
+
+
+def test_no_row_is_a_query(spark):
+    rows = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id long, vector array<long>")
+    assert top_products(rows, F.lit(False)).count() == 0
+
+
+def test_queries_skip_slices_of_short_vectors(spark, monkeypatch):
+    """A few long vectors hold every best score, so nearly all slices are never offered."""
+    rng, offered = np.random.default_rng(4), []
+    rows = {i: (rng.integers(-99, 100, 8) * (1000 if i % 40 == 0 else 1)).tolist() for i in range(2000)}
+    meet = inner_products._meet
+
+    def counted(asked, slices, *rest):
+        offered.append(slices.count())
+        return meet(asked, slices, *rest)
+
+    monkeypatch.setattr(inner_products, "_meet", counted)
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>")
+    got = top_products(table, F.col("vec_id") % 50 == 1, k=3, query_block=10, slice_rows=50)
+    assert sorted(map(tuple, got.collect())) == plain_top(rows, [i for i in rows if i % 50 == 1], 3)
+    assert sum(offered) < 4 * len(rows) / 10

@@ -51,3 +51,24 @@ def test_round_trip_of_odd_payloads(spark):
         assert html == {i: h or "" for i, _, h in rows if i in html} and len(html) == 10
     none = write_archives(pages.limit(0))
     assert read_archives(spark, none).count() == 0
+
+
+def test_archives_of_several_runs_and_writers_in_one_folder(spark):
+    """Made up: two runs, and a file of another writer whose payload holds a whole record."""
+    def page(n, text):
+        return (n, f"http://x/{n}", text)
+    first = spark.createDataFrame([page(n, f"a{n}") for n in range(5)], "page_id long, url string, html string")
+    second = spark.createDataFrame([page(n, "b" * n) for n in range(5, 9)] + [page(9, INNER)], first.schema)
+    folder = write_archives(first)
+    for row in spark.read.text(write_archives(second), wholetext=True).union(
+            spark.createDataFrame([(OTHER,)], "value string")).collect():
+        spark.createDataFrame([row]).coalesce(1).write.mode("append").option("lineSep", "\r\n\r\n").text(folder)
+    got = {(r.page_id, r.url): r.html for r in read_archives(spark, folder).collect()}
+    want = {(r.page_id, r.url): r.html for r in first.union(second).collect()}
+    assert got == want | {(None, "http://other"): INNER, (None, "http://last"): "z"}
+
+
+INNER = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.0\r\n\r\n"
+OTHER = "\r\n\r\n".join(
+    f"WARC/1.0\r\ncontent-length: {len(html) + 19}\r\nWARC-Target-URI: {url}\r\nWARC-Type: response\r\n\r\n"
+    f"HTTP/1.1 200 OK\r\n\r\n{html}" for url, html in (("http://other", INNER), ("http://last", "z")))
