@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import stored
+from recordflow.llm.common import beside_any_columns, stored
 from recordflow.sources.tables import read_table
 
 _WORD = bytes(range(0x30, 0x3A)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100))
@@ -187,6 +187,7 @@ def _search(docs: DataFrame, patterns: list[tuple[bytes, list[int]]], text: str)
     return docs.withColumn("_words_of", F.col(text).cast("binary")).mapInArrow(run, docs.schema)
 
 
+@beside_any_columns
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text",
                    block: int = 1 << 18) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit`` and ``items`` (sorted ids of the items found).

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.llm.common import beside_any_columns
 from recordflow.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -155,6 +156,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang",
                nodes)
 
 
+@beside_any_columns
 def identify(docs: DataFrame, model: PpmModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte``.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import same, stored
+from recordflow.llm.common import beside_any_columns, same, stored
 from recordflow.sources.tables import read_table
 
 PLAN = ("_mix_size", "_mix_source_size", "_mix_target", "_mix_copies")
@@ -52,6 +52,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float,
                            F.least("cap", level * F.col("weight")).alias("target"))
 
 
+@beside_any_columns
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float = 1.0,
              max_repeats: float = 3, seeds: int = 16, key: str = "doc_id", text: str = "text",
              source: str = "source") -> DataFrame:
@@ -94,10 +95,12 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: float
                     copies(plan["seed"], draw).alias("_mix_copies")))
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
+@beside_any_columns
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+        **options) -> DataFrame:
     """The mixed corpus: every document as many times as ``plan_mix`` takes it."""
     repeated = F.explode(F.array_repeat(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy")
-    return plan_mix(docs, **options).select("*", repeated).drop(*PLAN, "_mix_copy")
+    return plan_mix(docs, key=key, text=text, source=source, **options).select("*", repeated).drop(*PLAN, "_mix_copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import same, sized, stored
+from recordflow.llm.common import beside_any_columns, same, sized, stored
 from recordflow.sources.tables import read_table
 
 
@@ -135,6 +135,7 @@ def _spans(text: Column, rule: Rule) -> Column:
     return F.when(text.rlike(rule.regex), all_spans).otherwise(F.array().cast(pair))
 
 
+@beside_any_columns
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: (start, rank, kind, end) of every match, by start and rule.

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import sized, stored
+from recordflow.llm.common import beside_any_columns, sized, stored
 from recordflow.sources.tables import read_table
 
 #: Groups of texts whose hashes fall into one of so many ranges stay together.
@@ -74,6 +74,7 @@ def cut(sizes: list[int], shards: int) -> list[int]:
     return result
 
 
+@beside_any_columns
 def assign_shards(docs: DataFrame, shards: int, ranges: int = RANGES, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (from 0 in each shard, no gaps).

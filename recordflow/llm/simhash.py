@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.llm.common import same, stored
+from recordflow.llm.common import beside_any_columns, same, stored
 from recordflow.llm.components import connected
 from recordflow.sources.tables import read_table
 
@@ -102,6 +102,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: s
     return marks.join(named, marks["fingerprint"] == named["mark"]).drop("mark")
 
 
+@beside_any_columns
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each component: that with the smallest key.
