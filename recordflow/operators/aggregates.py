@@ -6,10 +6,13 @@ combined in every task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordering import with_position
+from recordflow.sources.sinks import write_and_read
 
 
 def count_rows(df: DataFrame, **conditions: Column) -> DataFrame:
@@ -35,3 +38,27 @@ def group_count_ranked(df: DataFrame, key: str, name: str = "count",
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return with_position(counts, [F.col(name).desc(), F.col(key).asc_nulls_first()], position)
+
+
+def frequent_sets(pairs: DataFrame, basket: str, item: str, least: int) -> DataFrame:
+    """(items, n): sets of two or more items that at least ``least`` baskets hold all of.
+
+    ``pairs`` has a row for each item of a basket; repeats count once.  Rare items are
+    dropped first.  Then each set grows by one later item at a time: baskets are kept as
+    rows of a set and a basket that holds it, so neither a long basket nor a frequent
+    set is ever gathered.  Items are in ascending order.
+    """
+    spark = pairs.sparkSession
+    rows = pairs.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
+    common = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    rows = write_and_read(spark, rows.join(common, "item", "left_semi"), "basket-items")
+    held, found = rows.select("basket", F.array("item").alias("items")), []
+    while True:
+        longer = held.join(rows, "basket").filter(F.col("item") > F.element_at("items", -1)).select(
+            "basket", F.concat("items", F.array("item")).alias("items"))
+        counts = write_and_read(spark, longer.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+                                .filter(F.col("n") >= least), "frequent-sets")
+        found.append(counts)
+        if not counts.limit(1).count():
+            return reduce(DataFrame.unionAll, found)
+        held = write_and_read(spark, longer.join(counts, "items", "left_semi"), "held-sets")

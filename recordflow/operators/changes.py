@@ -83,11 +83,26 @@ def archive_deletes(changes: DataFrame, cols: Sequence[str] = ("first_name", "la
         F.col("actor").alias("deleted_by"), F.col("ts").alias("deleted_on"))
 
 
-def statement_row_counts(changes: DataFrame) -> DataFrame:
-    """Rows changed per statement, with the statement's actor and time."""
-    return changes.groupBy("stmt_id").agg(
+def statement_row_counts(changes: DataFrame, statements: DataFrame | None = None) -> DataFrame:
+    """Rows changed per statement, with the statement's actor and time.
+
+    A feed doesn't show statements that changed nothing.  ``statements``, a list of all
+    that ran with ``stmt_id``, ``actor`` and ``ts``, adds them with 0 rows.
+    """
+    counts = changes.groupBy("stmt_id").agg(
         F.min("actor").alias("actor"), F.min("ts").alias("ts"),
         F.count(F.lit(1)).alias("n_rows"))
+    if statements is None:
+        return counts
+    return statements.select("stmt_id", "actor", "ts").join(
+        counts.select("stmt_id", "n_rows"), "stmt_id", "left").fillna(0, ["n_rows"])
+
+
+def stamp_audit(rows: DataFrame, actor: str = "actor", ts: str = "ts") -> DataFrame:
+    """Fill in the current user and time where none was recorded; ``stamped`` tells where."""
+    missing = F.col(actor).isNull() | F.col(ts).isNull()
+    return rows.withColumns({actor: F.coalesce(F.col(actor), F.current_user()),
+                             ts: F.coalesce(F.col(ts), F.localtimestamp()), "stamped": missing})
 
 
 def statement_summary(changes: DataFrame, refused: DataFrame) -> DataFrame:

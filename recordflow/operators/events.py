@@ -141,12 +141,13 @@ def time_bucket(ts: Column | str, seconds: int = 3600) -> Column:
     return F.floor(wall_seconds(ts) / F.lit(seconds)).cast("long")
 
 
-def sessionize(events: DataFrame) -> DataFrame:
+def sessionize(events: DataFrame, duration: str = "shared") -> DataFrame:
     """The user activity log: one row per logon, closed by the actor's next logoff.
 
     Per actor, LOGON and LOGOFF events are taken in order of ``ts`` then
     ``seq``.  A logoff closes every open logon of its actor, all with the
-    logoff time and the same duration, measured from the latest open logon.
+    logoff time and the same duration, measured from the latest open logon; with
+    ``duration="own"`` each is measured from its own logon.
     A logoff with nothing open is ignored; logons never closed keep null
     logoff time and duration.
 
@@ -166,9 +167,13 @@ def sessionize(events: DataFrame) -> DataFrame:
               .select("actor", "_grp", "logoff_time",
                       minutes_between(F.col("_latest"), F.col("logoff_time"))
                       .alias("duration_minutes")))
+    if duration not in ("shared", "own"):
+        raise ValueError("duration is 'shared' or 'own'")
+    minutes = F.col("duration_minutes") if duration == "shared" else minutes_between(
+        F.col("ts"), F.col("logoff_time"))
     return counted.filter(~is_off).join(closed, ["actor", "_grp"], "left").select(
         F.col("seq").alias("logon_seq"), "actor", F.col("ts").alias("logon_time"), "logoff_time",
-        "duration_minutes")
+        minutes.alias("duration_minutes"))
 
 
 def open_sessions(session_log: DataFrame) -> DataFrame:

@@ -13,35 +13,13 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import wall_seconds
 from recordflow.operators.events import BAD_PASSWORD, minutes_between, time_bucket
 from recordflow.operators.ordering import last_before, running_count
+from recordflow.operators.stretches import covering_stretches, stretches_holding
 
 #: The shortest stretch in seconds; each longer one holds two of the next shorter.
 STRETCH_SECONDS = 900
 _LEVELS = 24
 
 
-def _shift(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", value, bits)
-
-
-def covering_stretches(first: Column, last: Column) -> Column:
-    """The fewest nested stretches that cover the shortest ones from ``first`` up to ``last``.
-
-    An array of (level, place).  Each level gives at most two, one at either end, so
-    a time of any length needs few.
-    """
-    def at_level(level: Column) -> Column:
-        size = F.call_function("shiftleft", F.lit(1).cast("long"), level)
-        low, high = _shift(first + size - 1, level), _shift(last, level)
-        inside = low < high
-        return F.array(
-            F.when(inside & (low.bitwiseAND(1) == 1), F.struct(level.alias("level"), low.alias("place"))),
-            F.when(inside & (high.bitwiseAND(1) == 1),
-                   F.struct(level.alias("level"), (high - 1).alias("place"))))
-
-    longest = F.length(F.bin(last - first)) - 1
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), longest), at_level)))
-
-
 def sessions_open_at(moments: DataFrame, session_log: DataFrame) -> DataFrame:
     """Each row of ``moments`` (with ``ts``) once for every session open at that time.
 
@@ -58,8 +36,7 @@ def sessions_open_at(moments: DataFrame, session_log: DataFrame) -> DataFrame:
         "logon_seq", F.col("actor").alias("session_actor"), "logon_time", "logoff_time",
         F.inline(covering_stretches(F.floor(begin / STRETCH_SECONDS), last)))
     place = F.floor(wall_seconds("ts") / STRETCH_SECONDS)
-    looked_up = moments.select("*", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("level")) \
-        .withColumn("place", _shift(place, F.col("level")))
+    looked_up = moments.select("*", F.inline(stretches_holding(place, _LEVELS)))
     still_open = (F.col("logon_time") <= F.col("ts")) & (
         F.col("logoff_time").isNull() | (F.col("ts") < F.col("logoff_time")))
     return looked_up.join(listed, ["level", "place"]).filter(still_open).drop(

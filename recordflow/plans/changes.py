@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import changes as ch
+from recordflow.operators import replicas as rep
 from recordflow.session import new_output_dir
 from recordflow.sources.sinks import write_and_read, write_table
 from recordflow.sources.tables import read_table
@@ -239,12 +240,8 @@ def stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``stamped`` tells which rows received a stamp; recorded values are kept.
     """
-    feed = ch.distinct_by_seq(_feed(spark, data_dir))
-    return feed.select(
-        "seq", "employee_id", "op",
-        F.coalesce(F.col("actor"), F.current_user()).alias("actor"),
-        F.coalesce(F.col("ts"), F.localtimestamp()).alias("ts"),
-        (F.col("actor").isNull() | F.col("ts").isNull()).alias("stamped"))
+    feed = ch.distinct_by_seq(_feed(spark, data_dir)).select("seq", "employee_id", "op", "actor", "ts")
+    return ch.stamp_audit(feed)
 
 
 def emp_dept_view_insert(spark: SparkSession, data_dir: str,
@@ -340,3 +337,37 @@ SELECT g.employee_id, CASE WHEN last_op = 'D' THEN 'D' WHEN first_op = 'I' THEN
        after.commission_pct, after.job_id, after.department_id
 FROM g JOIN c ON c.seq = g.last_seq
 """)
+
+
+def replica_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Where a staff replica that missed a month departs from its source; writes the repaired replica.
+
+    The replica is the staff table as it was at the start of December.
+    """
+    source = replica_sync(spark, data_dir)
+    replica = write_and_read(spark, employee_history_as_of(spark, data_dir, dt.datetime(2026, 12, 1)),
+                             "stale_replica")
+    found = write_and_read(spark, rep.differences(source, replica, "employee_id"), "replica_differences")
+    write_and_read(spark, rep.repaired(source, replica, found, "employee_id"), "repaired_replica", output)
+    return found
+
+
+REPLICA_REPAIR_SQL = f"""
+WITH source AS ({REPLICA_SYNC_SQL}),
+replica AS ({EMPLOYEE_HISTORY_AS_OF_SQL.replace("2026-07-01", "2026-12-01")}),
+d AS (SELECT coalesce(s.employee_id, r.employee_id) AS employee_id,
+             CASE WHEN r.employee_id IS NULL THEN 'missing' WHEN s.employee_id IS NULL THEN 'extra'
+                  ELSE 'different' END AS status,
+             concat_ws(',', {", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END"
+                                       for c in IMAGE_COLS)}) AS columns
+      FROM source s FULL JOIN replica r ON s.employee_id = r.employee_id)
+SELECT employee_id, status, CASE WHEN status = 'different' THEN columns END AS columns
+FROM d WHERE status <> 'different' OR columns <> ''
+"""
+
+
+def employee_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The staff history, one row per version of an employee with the time it was valid."""
+    start = read_table(spark, data_dir, "employees").select("employee_id", *IMAGE_COLS)
+    versions = rep.versions(start, ch.distinct_by_seq(_feed(spark, data_dir)), "employee_id")
+    return write_and_read(spark, versions, "employee_versions", output)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.aggregates import frequent_sets
 from recordflow.operators.mutations import delete_where, insert_documents, split_insert
 from recordflow.operators.query import contains_value, find_first, matches
 from recordflow.session import new_output_dir
@@ -278,3 +279,18 @@ n AS (SELECT _id, count(*) FILTER (WHERE NOT known) AS n_unknown,
 SELECT _id, n_unknown, n_known - n_enrolled AS n_repeated, n_enrolled FROM n
 WHERE n_unknown + n_known - n_enrolled > 0
 """
+
+
+def courses_taken_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of courses that many students take together, to plan timetables and course bundles.
+
+    A set counts if ten students take all of it, or two in every 100,000 if that is more.
+    """
+    students = read_table(spark, data_dir, "students")
+    least = max(10, -(-2 * students.count() // 100_000))
+    taken = read_table(spark, data_dir, "courses").select(
+        F.col("_id").alias("course"), F.explode("studentsEnrolled").alias("_id")) \
+        .join(students.select("_id"), "_id", "left_semi")
+    return frequent_sets(taken, "_id", "course", least).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("courses"),
+        F.size("items").cast("long").alias("n_courses"), F.col("n").alias("n_students"))

@@ -2,9 +2,10 @@
 
 Rows may arrive any time late and more than once.  Each micro-batch drops
 copies and rows already in the sink, then appends the rest.  A copy has its
-original's time, so only the sink's partitions for the dates of the batch are
-read.  A batch that is tried again finds what its first attempt wrote, so
-nothing is lost or doubled after a failure.
+original's time, so only the sink's rows for the dates of the batch are read.  A batch that is tried again finds what its first attempt wrote, so
+nothing is lost or doubled after a failure.  The sink is kept by month, and rows are
+gathered by month before they are written, so a batch adds one file to a month, or a
+few to a busy one.
 """
 
 from __future__ import annotations
@@ -39,20 +40,23 @@ def ddl_flag_rows(events: DataFrame) -> DataFrame:
 
 def start_log_stream(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], sink: str,
                      checkpoint: str) -> StreamingQuery:
-    """Write ``rows`` of everything that has arrived to ``sink``, by ``log_date``, and stop.
+    """Write ``rows`` of everything that has arrived to ``sink``, by ``log_month``, and stop.
 
     Start it again with the same folders to go on with what has arrived since.
     """
-    spark, schema = stream.sparkSession, rows(stream).schema
+    spark = stream.sparkSession
+    month = F.date_format("log_date", "yyyy-MM").alias("log_month")
+    schema = rows(stream).select("*", month).schema
     spark.createDataFrame([], schema).write.mode("append").parquet(sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = rows(batch).dropDuplicates(["seq"]).persist()
-        dates = [r.log_date for r in found.select("log_date").distinct().collect()]
+        found = rows(batch).dropDuplicates(["seq"]).select("*", month).persist()
+        dates = found.select("log_month", "log_date").distinct().collect()
         known = spark.read.schema(schema).parquet(sink).filter(
-            F.col("log_date").isNull() | F.col("log_date").isin(dates)).select("seq")
+            F.col("log_month").isNull() | F.col("log_month").isin([d.log_month for d in dates])).filter(
+            F.col("log_date").isNull() | F.col("log_date").isin([d.log_date for d in dates])).select("seq")
         (found.join(known, "seq", "left_anti").select(*schema.names)
-         .write.mode("append").partitionBy("log_date").parquet(sink))
+         .hint("rebalance", F.col("log_month")).write.mode("append").partitionBy("log_month").parquet(sink))
         found.unpersist()
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from recordflow.operators import events as ev
 from recordflow.operators import investigation as inv
+from recordflow.operators.stretches import covering_stretches
 
 START = dt.datetime(2026, 1, 31, 20)
 LOG = "seq long, ts timestamp_ntz, actor string, event string, error_code int, obj_owner string, obj_name string"
@@ -55,7 +56,7 @@ def test_sessions_at_breaches_equal_comparing_all_pairs(spark):
 
 def test_long_sessions_are_listed_under_few_stretches(spark):
     cells = spark.sql("SELECT 3L AS a, 100003L AS b UNION ALL SELECT 8, 8 UNION ALL SELECT 8, 9")
-    for a, b, found in cells.select("a", "b", inv.covering_stretches(cells.a, cells.b)).collect():
+    for a, b, found in cells.select("a", "b", covering_stretches(cells.a, cells.b)).collect():
         covered = sorted(c for level, place in found for c in range(place << level, (place + 1) << level))
         assert covered == list(range(a, b)) and len(found) < 34
 

@@ -71,6 +71,9 @@ def test_log_streams_keep_late_rows_and_drop_copies(spark, scratch):
         got = spark.read.parquet(f"{folder}/sink").select(*batch.columns).collect()
         assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
         assert len(got) == 40
+        written = spark.read.parquet(f"{folder}/sink")
+        months = written.select("log_month").distinct().count()
+        assert len(written.inputFiles()) <= months * len(parts)
 
 
 def test_replica_stream_equals_batch_sync(spark, scratch):
