@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import stored
+from recordflow.operators.ordering import with_position
 from recordflow.sources.tables import read_table
 
 _STEP = 512
@@ -165,6 +166,12 @@ def _meet(asked: DataFrame, offered: DataFrame, cells: int, width: int, turn: np
     return dealt.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
+def _cut(rows: DataFrame, order: list[Column], size: int, name: str) -> DataFrame:
+    """Number stretches of ``size`` rows by ``order`` from 0."""
+    placed = with_position(rows, order, "_place")
+    return placed.withColumn(name, F.floor((F.col("_place") - 1) / size).cast("int")).drop("_place")
+
+
 def _in_reach(queries: DataFrame, found: DataFrame, tops: DataFrame, k: int) -> DataFrame:
     """Queries with ``floor``, their k-th best score, and ``reach``, the last slice that may beat it.
 
@@ -198,16 +205,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block:
     rows = stored(vectors.filter("vec_id IS NOT NULL AND vector IS NOT NULL")
                   .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
                   .agg(F.max("vector").alias("vector")).withColumn("norm", norm), "top-vectors")
-    total, width, queries = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")),
-                                     F.count_if(is_query)).first()
+    width, queries = rows.agg(F.max(F.size("vector")), F.count_if(is_query)).first()
     if not queries:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     # Without components every product is 0; there is nothing to turn or to bound.
     width = width or 1
     turn, head = _rotation(rows, width), head or max(1, width // 4)
-    blocks, slices = -(-queries // query_block), -(-total // slice_rows)
-    sliced = stored(rows.repartitionByRange(slices, F.col("norm").desc(), "vec_id")
-                    .withColumn("slice", F.spark_partition_id()), "length-slices")
+    blocks = -(-queries // query_block)
+    sliced = stored(_cut(rows, [F.col("norm").desc(), F.col("vec_id")], slice_rows, "slice"), "length-slices")
     tops = sliced.groupBy("slice").agg(F.max("norm").alias("top"))
     asked = sliced.filter(is_query)
 
@@ -222,8 +227,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block:
         "longest-slice")
     far = _in_reach(asked.select("vec_id", "vector", "norm"), found, tops, k).filter("reach > 0")
     # Queries of like reach share a block, so few blocks need the slices of short vectors.
-    far = stored(far.repartitionByRange(blocks, "reach", "vec_id")
-                 .withColumn("block", F.spark_partition_id()), "far-queries")
+    far = stored(_cut(far, [F.col("reach"), F.col("vec_id")], query_block, "block"), "far-queries")
     reach = far.groupBy("block").agg(F.max("reach").alias("reach"))
     cells = reach.select("block", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("slice"))
     wanted = far.select("block", F.explode(F.sequence(F.lit(1), F.col("reach"))).alias("slice"),
