@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import changes as ch
 from recordflow.operators import replicas as rep
+from recordflow.operators.staffing import monthly_staffing
 from recordflow.session import new_output_dir
 from recordflow.sources.sinks import write_and_read, write_table
 from recordflow.sources.tables import read_table
@@ -371,3 +372,8 @@ def employee_versions(spark: SparkSession, data_dir: str, output: str | None = N
     start = read_table(spark, data_dir, "employees").select("employee_id", *IMAGE_COLS)
     versions = rep.versions(start, ch.distinct_by_seq(_feed(spark, data_dir)), "employee_id")
     return write_and_read(spark, versions, "employee_versions", output)
+
+
+def monthly_department_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every department's headcount, payroll, arrivals and departures per month, for month-end reports."""
+    return monthly_staffing(read_table(spark, data_dir, "employees"), _feed(spark, data_dir), "employee_id")
