@@ -141,6 +141,12 @@ def last_change_per_key(changes: DataFrame, key: str, order: Sequence[str] = ("s
             .select(key, F.col("_last.op").alias("op"), F.col("_last._img").alias(image)))
 
 
+def newest_changes(changes: DataFrame, key: str, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """The last change of every key by ``order``, in a form that can be merged with later ones."""
+    return (changes.groupBy(key).agg(F.max(F.struct(*order, "op", "after")).alias("_last"))
+            .select(key, "_last.*"))
+
+
 def compact_changes(changes: DataFrame, key: str) -> DataFrame:
     """One change per key that has the effect of all its changes.
 

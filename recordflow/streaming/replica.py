@@ -1,44 +1,34 @@
 """A replica kept in step with a change-feed stream.
 
-Each micro-batch reduces its changes to the last one per key and writes
-that delta to a new folder named by batch id and attempt.  A retried batch
-writes the same rows again under a new attempt, and nothing is ever
-deleted; since readers keep only the highest ``seq`` per key, a retry (or a
-partial attempt) changes nothing.  The replica at any moment is the base table with all deltas
-applied, keeping for every key the change with the highest ``seq``, so
-repeated deliveries across batches collapse as well.  Compaction is the
-same computation written out as a new base.
+Each micro-batch is reduced to the last change of every key and added to a table of
+changes, whose parts are merged as they grow in number.  The replica at any moment is
+the base table with those changes applied.  For every key the highest ``seq`` wins, so
+copies that arrive in different batches collapse as well.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.changes import sync_replica
+from recordflow.operators.changes import newest_changes, sync_replica
+from recordflow.streaming.parts import BatchTables, run_batches
 
 
 def start_replica_stream(changes: DataFrame, sink: str, checkpoint: str, key: str = "employee_id",
                          available_now: bool = True) -> StreamingQuery:
-    """Write per-batch deltas (last change per key, with its ``seq``) under ``sink``."""
+    """Keep the last change of every key, with its ``seq``, under ``sink``."""
 
-    def write_delta(batch: DataFrame, batch_id: int) -> None:
-        last = batch.groupBy(key).agg(F.max(F.struct("seq", "op", "after")).alias("_last"))
-        delta = last.select(key, "_last.seq", "_last.op", "_last.after")
-        delta.write.parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    def add_changes(tables: BatchTables, batch: DataFrame) -> None:
+        tables.add("changes", batch.select(key, "seq", "op", "after"), partial(newest_changes, key=key))
 
-    writer = (changes.writeStream.foreachBatch(write_delta)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(changes, add_changes, sink, checkpoint, available_now)
 
 
 def replica_view(spark: SparkSession, base: DataFrame, sink: str,
                  key: str = "employee_id") -> DataFrame:
-    """The replica: base with every written delta applied in ``seq`` order."""
-    deltas = spark.read.parquet(sink).drop("batch_id", "attempt")
-    return sync_replica(base, deltas, key)
+    """The replica: base with every change applied that has arrived under ``sink``."""
+    tables = BatchTables(spark, sink)
+    return sync_replica(base, tables.read("changes"), key) if tables.has("changes") else base
