@@ -1,16 +1,17 @@
 """Near-duplicates by SimHash: 64-bit fingerprints that differ in a few bits.
 
 Fingerprints at most ``d`` bits apart share at least ``8 - d`` of their 8 bytes.
-An inverted index lists each distinct fingerprint under every choice of
-``8 - d`` byte positions and the bytes there, so only fingerprints with the
-guaranteed matches meet.  A list holds few distinct values however many copies
-a text has, since copies are merged before they are indexed.
+An inverted index lists each distinct fingerprint under every choice of ``7 - d`` byte
+positions and the bytes there.  Pairs are counted over the lists they share; only those
+with the guaranteed number go on to the comparison of bits.  Copies are merged before they
+are indexed, so a list holds few values however many copies a text has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -64,23 +65,28 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id",
                                               ("doc", "text_hash", "fingerprint")]))
 
 
+def candidates(marks: DataFrame, max_bits: int = 2) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct ``fingerprint`` values that share many lists of the index.
+
+    ``lists`` is how many.  Pairs with ``8 - max_bits`` equal bytes or more are all there.
+    """
+    if not 0 <= max_bits <= 7:
+        raise ValueError("max_bits must be from 0 to 7")
+    matches = 8 - max_bits
+    width = max(1, matches - 1)
+    masks = [sum(0xFF << 8 * p for p in c) for c in combinations(range(8), width)]
+    value = F.col("fingerprint")
+    index = marks.select(value, F.posexplode(F.array(*[
+        value.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks])).alias("positions", "bytes"))
+    a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
+    return (a.join(b, ["positions", "bytes"]).filter("a < b").groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("lists")).filter(F.col("lists") >= comb(matches, width)))
+
+
 def links(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, of distinct ``fingerprint`` values at most ``max_bits`` bits apart."""
-    kept = [sum(0xFF << 8 * p for p in c) for c in combinations(range(8), 8 - max_bits)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in kept]
-    value = F.col("fingerprint")
-    index = marks.select(value, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("positions"), value.bitwiseAND(F.lit(m)).alias("bytes"))
-        for i, m in enumerate(signed)])).alias("posting")).select("fingerprint", "posting.*")
-    a, b = index.alias("a"), index.alias("b")
-    differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    shared = sum((F.shiftrightunsigned(differ, 8 * p).bitwiseAND(F.lit(0xFF)) == 0).cast("int")
-                 for p in range(8))
-    met = ((F.col("a.positions") == F.col("b.positions")) & (F.col("a.bytes") == F.col("b.bytes"))
-           & (F.col("a.fingerprint") < F.col("b.fingerprint")))
-    near = (shared >= 8 - max_bits) & (F.bit_count(differ) <= max_bits)
-    return a.join(b, met & near).select(F.col("a.fingerprint").alias("a"),
-                                        F.col("b.fingerprint").alias("b")).distinct()
+    differ = F.col("a").bitwiseXOR(F.col("b"))
+    return candidates(marks, max_bits).filter(F.bit_count(differ) <= max_bits).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: str = "doc_id",

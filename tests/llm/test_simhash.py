@@ -9,7 +9,8 @@ import pytest
 import xxhash
 
 from recordflow.llm.components import connected
-from recordflow.llm.simhash import drop_near_duplicates, links, near_duplicates, simhash_components
+from recordflow.llm.simhash import (candidates, drop_near_duplicates, links, near_duplicates,
+                                    simhash_components)
 from recordflow.sources.tables import read_table
 from tests.llm.rows import PLAIN, clashing, documents, empty
 
@@ -61,6 +62,18 @@ def test_links_lose_no_pair(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_the_count_of_shared_lists_rejects_pairs(spark):
+    """Of pairs with five, six and seven equal bytes, the first shares one list only and goes."""
+    base = 0x0102030405060708
+    marks = {n: base ^ sum(0xFF << 8 * p for p in range(8 - n)) for n in (5, 6, 7)}
+    for equal, lists in ((5, None), (6, 6), (7, 21)):
+        rows = [((m - (1 << 64)) if m >> 63 else m,) for m in (base, marks[equal])]
+        found = candidates(spark.createDataFrame(rows, "fingerprint long"), 2).collect()
+        assert [r.lists for r in found] == ([lists] if lists else [])
+        assert links(spark.createDataFrame(rows, "fingerprint long"), 2).count() == 0
+    assert links(spark.createDataFrame([(base,), (base ^ 0x81,)], "fingerprint long"), 7).count() == 1
+
+
 def test_components_of_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(-5, -9), (-9, 159)]
     random.Random(1).shuffle(pairs)
