@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.llm.common import beside_any_columns, same, stored
+from recordflow.llm.common import beside_any_columns, stored
 from recordflow.llm.components import connected
 from recordflow.sources.tables import read_table
 
@@ -117,13 +117,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     """
     found = near_duplicates(docs, shingle, max_bits, key, text)
     first = F.min(F.struct(F.col("doc").isNull(), "doc", "text_hash", "fingerprint"))
-    kept = stored(found.groupBy("root").agg(first.alias("row"))
-                  .select(F.col("row.doc").alias("_kept_doc"),
-                          F.col("row.text_hash").alias("_kept_hash")).distinct(), "simhash-kept")
-    rows = docs.withColumn("_row_hash", F.xxhash64(docs[text]))
-    return (rows.join(kept, same(rows, kept, [(key, "_kept_doc"), ("_row_hash", "_kept_hash")]),
-                      "left_semi")
-            .dropDuplicates([key, "_row_hash"]).drop("_row_hash"))
+
+    def names(doc: Column, text_hash: Column) -> list[Column]:
+        return [F.coalesce(doc, F.lit(0)).alias("_doc"), doc.isNull().alias("_no_doc"),
+                text_hash.alias("_text_hash")]
+
+    kept = stored(found.groupBy("root").agg(first.alias("row")).select(
+        *names(F.col("row.doc"), F.col("row.text_hash"))), "simhash-kept")
+    # Texts are moved once: the join and the removal of copies share these columns.
+    at = ["_doc", "_no_doc", "_text_hash"]
+    rows = docs.select("*", *names(docs[key].cast("long"), F.xxhash64(docs[text])))
+    return rows.join(kept, at, "left_semi").dropDuplicates(at).select(*docs.columns)
 
 
 def hex_digits(mark: Column) -> Column:
