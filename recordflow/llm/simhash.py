@@ -79,7 +79,9 @@ def candidates(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     index = marks.select(value, F.posexplode(F.array(*[
         value.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks])).alias("positions", "bytes"))
     a, b = index.withColumnRenamed("fingerprint", "a"), index.withColumnRenamed("fingerprint", "b")
-    return (a.join(b, ["positions", "bytes"]).filter("a < b").groupBy("a", "b")
+    # The index has up to 70 rows a fingerprint, which Spark's estimate of its size doesn't count:
+    # without the hint it is taken for small and gathered in the driver's memory.
+    return (a.join(b.hint("merge"), ["positions", "bytes"]).filter("a < b").groupBy("a", "b")
             .agg(F.count(F.lit(1)).alias("lists")).filter(F.col("lists") >= comb(matches, width)))
 
 

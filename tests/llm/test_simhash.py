@@ -74,6 +74,12 @@ def test_the_count_of_shared_lists_rejects_pairs(spark):
     assert links(spark.createDataFrame([(base,), (base ^ 0x81,)], "fingerprint long"), 7).count() == 1
 
 
+def test_the_index_is_never_broadcast(spark):
+    """Few fingerprints look small to the planner, though the index holds 56 rows of each."""
+    plan = candidates(spark.range(9).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution()
+    assert "BroadcastExchange" not in plan.executedPlan().toString()
+
+
 def test_components_of_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(-5, -9), (-9, 159)]
     random.Random(1).shuffle(pairs)
