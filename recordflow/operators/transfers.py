@@ -10,46 +10,42 @@ below the amount), else ``ok``.
 The first three checks are static and decided by joins.  Whether a
 remaining transfer is ``ok`` depends on every earlier decision touching its
 source, including credits that fund later debits.  The job computes the
-exact serial result as a fixed point:
-
-1. Accounts whose starting balance covers all their outgoing amounts can
-   never refuse; their transfers are ``ok`` without any ordering work.
-   Busy clearing accounts are typically of this kind, which takes the
-   hottest keys out of the ordered step.
-2. For the other accounts, each round folds debits in ``seq`` order
-   together with the credits accepted in the previous round.  The fold unit
-   is an account's chunk of ``seq`` values, so an account holding a large
-   share of all transfers is spread over many tasks.  A chunk starts from
-   the account's starting balance plus the net amount that the previous
-   round accepted for it in earlier chunks (an aggregate per chunk and a
-   prefix sum over the small chunk table).  Rows are shuffled by (account,
-   chunk), sorted by ``seq`` and streamed through a small Arrow-batched fold
-   that keeps only the running balance.
-3. Rounds repeat until the accepted set stops changing.  If all decisions
-   before some transfer are right, the next round starts its chunk from the
-   right balance and decides it right too, so the correct prefix grows every
-   round and the fixed point is the serial result.  Each round is
-   checkpointed to the shared folder to cut lineage.
+exact serial result as a fixed point over stretches of the log:
+
+1. The log is cut into stretches of ``seq``.  A stretch runs in one task, from the
+   balances its accounts have when it begins.  A busy account's transfers are spread
+   over all stretches.
+2. Those balances are the opening ones plus what earlier stretches changed, as far as
+   known: a sum over one row per account and stretch.
+3. Stretches whose first balances changed run again, until none does.  The first stretch
+   is right at once, and each pass makes at least the next one right, so there are at
+   most as many passes as stretches.
 """
 
 from __future__ import annotations
 
 import logging
-from typing import Iterator
+from collections import Counter
+from functools import reduce
+from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordering import running_sum, seq_bucket
-from recordflow.session import ensure_checkpoint_dir
+from recordflow.sources.sinks import write_and_read
 
 OK = "ok"
 NO_SOURCE = "no_source"
 NO_DESTINATION = "no_destination"
 INSUFFICIENT = "insufficient_balance"
 
-CREDIT, DEBIT = 0, 1
+#: Values of ``seq`` in one stretch of the log: at most so many transfers settle in one task.
+STRETCH = 1 << 21
+
+#: Takes the state of the accounts and the next rows, changes the state, returns pairs of numbers.
+Step = Callable[[dict[int, int], pd.DataFrame], list[tuple[int, int]]]
 
 log = logging.getLogger(__name__)
 
@@ -73,133 +69,124 @@ def classify_static(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
                          "src_init", "dst_init", status.alias("static_status"))
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Running balance per (account, chunk) over rows sorted by seq; emits debit decisions.
+def _pay(balances: dict[int, int], rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Settle ``rows`` in order, changing ``balances``; (seq, 0) of each refused one."""
+    refused = []
+    for seq, src, dst, cents in zip(*(rows[c].tolist() for c in ("seq", "src", "dst", "value"))):
+        if balances[src] < cents:
+            refused.append((seq, 0))
+        elif src != dst:
+            balances[src] -= cents
+            balances[dst] += cents
+    return refused
+
+
+def _wait(rounds: dict[int, int], rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Number of transfers per round, which is negative for refused ones.
+
+    ``rounds`` holds the latest round of the payments into each account.
+    """
+    counts: Counter[int] = Counter()
+    for src, dst, ok in zip(*(rows[c].tolist() for c in ("src", "dst", "value"))):
+        number = rounds[src] + 1
+        counts[number if ok else -number] += 1
+        if src != dst and number > rounds[dst]:
+            rounds[dst] = number
+    return list(counts.items())
+
+
+def _run_stretches(step: Step) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Run ``step`` over rows sorted by stretch, each led by the state of its accounts.
 
-    Only the current unit and its balance are kept between rows, so a unit's
-    events stream through without being gathered in memory.
+    Gives the state of each account before and after a stretch, and with a null
+    account what ``step`` returned.
     """
-    current, balance = None, 0
-    for pdf in batches:
-        accs = list(zip(pdf["acc"].tolist(), pdf["chunk"].tolist()))
-        kinds = pdf["kind"].tolist()
-        cents = pdf["cents"].tolist()
-        inits = pdf["init"].tolist()
-        selfs = pdf["self"].tolist()
-        seqs = pdf["seq"].tolist()
-        out_seq, out_ok = [], []
-        for acc, kind, amount, init, is_self, seq in zip(accs, kinds, cents, inits, selfs, seqs):
-            if acc != current:
-                current, balance = acc, init
-            if kind == CREDIT:
-                balance += amount
-                continue
-            ok = balance >= amount
-            if ok and not is_self:
-                balance -= amount
-            out_seq.append(seq)
-            out_ok.append(ok)
-        yield pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
-                            "ok": pd.Series(out_ok, dtype="bool")})
-
-
-def _decide_round(debits: DataFrame, credits: DataFrame, moves: DataFrame, chunk_width: int,
-                  partitions: int) -> DataFrame:
-    events = debits.unionByName(credits)
-    offsets = _chunk_offsets(moves, events.select("acc", "chunk").distinct(), chunk_width)
-    started = (events.join(offsets, ["acc", "chunk"], "left")
-               .withColumn("init", F.col("init") + F.coalesce(F.col("_offset"), F.lit(0)))
-               .drop("_offset"))
-    ordered = started.repartition(partitions, "acc", "chunk") \
-        .sortWithinPartitions("acc", "chunk", "seq")
-    return ordered.mapInPandas(_fold, "seq long, ok boolean")
-
-
-def _chunk_offsets(moves: DataFrame, units: DataFrame, chunk_width: int) -> DataFrame:
-    """Per fold unit (account, chunk): the net accepted amount of the account's earlier chunks.
-
-    Every accepted movement of a folded account falls in one of its units, so
-    the prefix over units covers all earlier movements.
+    def table(part: int, accounts: list | None, pairs: list[tuple[int, int]]) -> pd.DataFrame:
+        first, second = zip(*pairs) if pairs else ((), ())
+        return pd.DataFrame({"part": pd.Series([part] * len(pairs), dtype="int64"),
+                             "acc": pd.Series(accounts or [None] * len(pairs), dtype="Int64"),
+                             "a": pd.Series(first, dtype="int64"), "b": pd.Series(second, dtype="int64")})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, before, state = None, {}, {}
+        for batch in batches:
+            for (number, opens), rows in batch.groupby(["part", "opens"], sort=False):
+                if number != part:
+                    yield table(part, list(before), [(before[k], state[k]) for k in before])
+                    part, before, state = number, {}, {}
+                if opens:
+                    before.update(zip(rows["src"].tolist(), rows["value"].tolist()))
+                    state.update(zip(rows["src"].tolist(), rows["value"].tolist()))
+                else:
+                    yield table(part, None, step(state, rows))
+        yield table(part, list(before), [(before[k], state[k]) for k in before])
+
+    return run
+
+
+def _in_order(payments: DataFrame, opening: DataFrame, step: Step, change: Column,
+              total: Callable[[str], Column], partitions: int | None, width: int) -> DataFrame:
+    """(a, b) rows that ``step`` returns when it takes all ``payments`` in order of ``seq``.
+
+    ``payments`` holds ``seq``, ``src``, ``dst`` and ``value``, and is read in every pass.
+    ``opening`` holds the state (``acc``, ``change``) before the first one.  ``change``
+    is what a stretch adds to the state, from that before it (``a``) and after it
+    (``b``), and ``total`` puts changes together.
     """
-    legs = moves.select(F.col("src").alias("acc"), "seq", (-F.col("cents")).alias("d")) \
-        .unionByName(moves.select(F.col("dst").alias("acc"), "seq", F.col("cents").alias("d")))
-    per_chunk = legs.groupBy("acc", seq_bucket("seq", chunk_width).alias("chunk")).agg(
-        F.sum("d").alias("_net"))
-    table = units.join(per_chunk, ["acc", "chunk"], "left")
-    earlier = Window.partitionBy("acc").orderBy("chunk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return table.select("acc", "chunk", F.coalesce(F.sum("_net").over(earlier), F.lit(0))
-                        .alias("_offset"))
+    spark = payments.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = payments.filter("seq IS NOT NULL").select(
+        seq_bucket("seq", width).alias("part"), F.lit(False).alias("opens"), "seq", "src", "dst", "value")
+    known = rows.select("part", F.explode(F.array("src", "dst")).alias("acc")).distinct() \
+        .withColumn("change", F.lit(0).cast("long"))
+    first = opening.select(F.lit(None).cast("long").alias("part"), "acc", "change")
+    earlier = Window.partitionBy("acc").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    seen: dict[int, tuple] = {}
+    latest: dict[int, int] = {}
+    runs: list[DataFrame] = []
+
+    def current() -> DataFrame:
+        """The last run of every stretch."""
+        return reduce(DataFrame.unionAll, [
+            run.filter(F.col("part").isin([p for p, k in latest.items() if k == i]))
+            for i, run in enumerate(runs) if i in latest.values()])
+
+    while True:
+        states = write_and_read(spark, known.unionAll(first).select(
+            "part", "acc", F.coalesce(total("change").over(earlier), F.lit(0)).cast("long").alias("value"))
+            .filter("part IS NOT NULL"), "stretch-states")
+        marks = {r[0]: tuple(r[1:]) for r in states.groupBy("part").agg(
+            F.bit_xor(F.xxhash64("acc", "value")), F.bit_xor(F.xxhash64("value", "acc"))).collect()}
+        due = [part for part, mark in marks.items() if seen.get(part) != mark]
+        if not due:
+            log.info("%d stretches of transfers settled in %d passes", len(marks), len(runs))
+            return current().filter("acc IS NULL").select("a", "b") if runs else \
+                spark.createDataFrame([], "a long, b long")
+        seen = marks
+        leading = states.select("part", F.lit(True).alias("opens"), F.lit(0).cast("long").alias("seq"),
+                                F.col("acc").alias("src"), F.lit(0).cast("long").alias("dst"), "value")
+        ordered = leading.unionAll(rows).filter(F.col("part").isin(due)).repartition(n, "part") \
+            .sortWithinPartitions("part", F.col("opens").desc(), "seq")
+        runs.append(write_and_read(spark, ordered.mapInPandas(
+            _run_stretches(step), "part long, acc long, a long, b long"), "stretch-runs"))
+        latest |= dict.fromkeys(due, len(runs) - 1)
+        known = current().filter("acc IS NOT NULL").select("part", "acc", change.alias("change"))
 
 
 def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = None,
-           chunk_width: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+           chunk_width: int = STRETCH) -> tuple[DataFrame, DataFrame]:
     """Statuses per transfer and final balances per account, equal to a serial run.
 
-    ``chunk_width`` is the number of consecutive ``seq`` values that one fold
-    unit of an account covers.
+    ``chunk_width`` is the number of consecutive ``seq`` values in one stretch.
     """
-    spark = accounts.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    static = classify_static(accounts, transfers).checkpoint(eager=True)
-    candidates = static.filter(F.col("static_status").isNull())
-
-    # Accounts that cover every outgoing amount from their starting balance never refuse.
-    # A negative amount takes money from its receiver, so it counts as outgoing there.
-    outgoing = candidates.groupBy("src").agg(
-        F.sum(F.greatest(F.col("cents"), F.lit(0))).alias("_out"), F.max("src_init")
-        .alias("_init"))
-    taken = candidates.filter(F.col("cents") < 0).groupBy(F.col("dst").alias("_from")).agg(
-        F.sum(-F.col("cents")).alias("_taken"))
-    drained = F.col("_out") + F.coalesce("_taken", F.lit(0))
-    rich = outgoing.join(taken, outgoing["src"] == taken["_from"], "left").filter(
-        F.col("_init") >= drained).select(
-        F.col("src").alias("acc"), F.lit(True).alias("_rich"))
-    marked = candidates.join(rich, candidates["src"] == rich["acc"], "left") \
-        .withColumn("_rich", F.coalesce(F.col("_rich"), F.lit(False))).drop("acc") \
-        .checkpoint(eager=True)
-    sure = marked.filter(F.col("_rich")).select("seq", F.lit(True).alias("ok"))
-    folded = marked.filter(~F.col("_rich"))
-    debits = folded.select(F.col("src").alias("acc"), F.lit(DEBIT).alias("kind"), "seq",
-                           "cents", F.col("src_init").alias("init"),
-                           (F.col("src") == F.col("dst")).alias("self"),
-                           seq_bucket("seq", chunk_width).alias("chunk"))
-    fold_accounts = debits.select("acc").distinct()
-
-    def moves_of(accepted: DataFrame) -> DataFrame:
-        return marked.join(accepted.filter("ok").select("seq"), "seq", "left_semi") \
-            .filter(F.col("src") != F.col("dst"))
-
-    def credits_from(moves: DataFrame) -> DataFrame:
-        credit_rows = moves.select(F.col("dst").alias("acc"), F.lit(CREDIT).alias("kind"), "seq",
-                                   "cents", F.col("dst_init").alias("init"),
-                                   F.lit(False).alias("self"),
-                                   seq_bucket("seq", chunk_width).alias("chunk"))
-        return credit_rows.join(fold_accounts, "acc", "left_semi")
-
-    accepted = sure
-    decisions = None
-    rounds = 0
-    while True:
-        rounds += 1
-        moves = moves_of(accepted)
-        new = _decide_round(debits, credits_from(moves), moves, chunk_width, n) \
-            .checkpoint(eager=True)
-        if decisions is not None:
-            changed = (new.join(decisions.withColumnRenamed("ok", "_prev"), "seq")
-                       .filter(F.col("ok") != F.col("_prev")).limit(1).count())
-            if changed == 0:
-                log.info("transfer settlement converged after %d rounds", rounds)
-                break
-        decisions = new
-        accepted = sure.unionByName(new)
-    final = sure.unionByName(decisions) if decisions is not None else sure
-
-    status = static.join(final, "seq", "left").select(
-        "seq", "src", "dst", "amount",
-        F.coalesce(F.col("static_status"),
-                   F.when(F.col("ok"), F.lit(OK)).otherwise(F.lit(INSUFFICIENT))).alias("status"))
+    static = write_and_read(accounts.sparkSession, classify_static(accounts, transfers), "static-status")
+    refused = _in_order(
+        static.filter("static_status IS NULL").select("seq", "src", "dst", F.col("cents").alias("value")),
+        accounts.select(F.col("acc_id").alias("acc"), _cents(F.col("balance")).alias("change")),
+        _pay, F.col("b") - F.col("a"), F.sum, partitions, chunk_width)
+    refused = refused.select(F.col("a").alias("seq"), F.lit(INSUFFICIENT).alias("_refused")).distinct()
+    status = static.join(refused, "seq", "left").select(
+        "seq", "src", "dst", "amount", F.coalesce("static_status", "_refused", F.lit(OK)).alias("status"))
     moved = status.filter((F.col("status") == OK) & (F.col("src") != F.col("dst")))
     legs = moved.select(F.col("src").alias("acc_id"), (-F.col("amount")).alias("delta")) \
         .unionByName(moved.select(F.col("dst").alias("acc_id"), F.col("amount").alias("delta")))
@@ -242,29 +229,21 @@ def account_statements(accounts: DataFrame, transfers: DataFrame, status: DataFr
         (F.col("balance") + money(F.col("_net"))).cast("decimal(18,2)").alias("balance_after"))
 
 
-def settlement_rounds(status: DataFrame) -> DataFrame:
+def settlement_rounds(status: DataFrame, partitions: int | None = None,
+                      chunk_width: int = STRETCH) -> DataFrame:
     """How many rounds a transfer log needs when each transfer waits for its source's income.
 
     A transfer is held up by every earlier transfer into its source account, unless
-    that one can't move money between accounts.  Each pass finds the first waiting
-    payment into every account and decides whatever comes no later, so a pass costs
-    one aggregate and one join over what still waits, and the passes are the rounds.
+    that one can't move money between accounts.  So its round follows from the latest round
+    paid into its source before, which is carried through the log like a balance:
+    the number of passes doesn't depend on the number of rounds.
     """
-    ensure_checkpoint_dir(status.sparkSession)
-    static = F.col("status").isin(NO_SOURCE, NO_DESTINATION)
-    waiting = status.select("seq", "src", "dst", (F.col("status") == OK).cast("long").alias("ok"),
-                            static.alias("free")).checkpoint()
-    rounds = []
-    while True:
-        income = waiting.filter(~F.col("free") & (F.col("src") != F.col("dst"))).groupBy(
-            F.col("dst").alias("_acc")).agg(F.min("seq").alias("_first"))
-        held = ~F.col("free") & F.coalesce(F.col("_first") < F.col("seq"), F.lit(False))
-        marked = waiting.join(income, waiting["src"] == income["_acc"], "left") \
-            .select(*waiting.columns, held.alias("held")).checkpoint()
-        n, n_ok = marked.filter(~F.col("held")).agg(F.count(F.lit(1)),
-                                                    F.coalesce(F.sum("ok"), F.lit(0))).first()
-        if n == 0:
-            break
-        rounds.append((len(rounds) + 1, n, n_ok))
-        waiting = marked.filter("held").drop("held")
-    return status.sparkSession.createDataFrame(rounds, "round long, n_transfers long, n_ok long")
+    status = write_and_read(status.sparkSession, status.select(
+        "seq", "src", "dst", (F.col("status") == OK).cast("long").alias("value"),
+        F.col("status").isin(NO_SOURCE, NO_DESTINATION).alias("free")), "waiting")
+    nobody = status.filter("false").select(F.col("src").alias("acc"), F.col("seq").alias("change"))
+    counts = _in_order(status.filter("NOT free"), nobody, _wait, F.col("b"), F.max, partitions, chunk_width)
+    free = status.filter("free").select(F.lit(-1).cast("long").alias("a"), F.lit(1).cast("long").alias("b"))
+    return counts.unionAll(free).groupBy(F.abs("a").alias("round")).agg(
+        F.sum("b").alias("n_transfers"),
+        F.sum(F.when(F.col("a") > 0, F.col("b")).otherwise(0)).alias("n_ok"))

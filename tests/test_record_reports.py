@@ -149,3 +149,27 @@ def test_rounds_and_statements_equal_a_serial_run(spark):
             for r in tr.settlement_rounds(status).collect()} == rounds
     got = tr.account_statements(accounts, transfers, status, chunk_width=16).drop("booked_at")
     assert sorted(map(tuple, got.collect())) == sorted(lines)
+
+
+def _chain(spark, n):
+    """Accounts and transfers in which each payment is made from the one before."""
+    accounts = spark.range(n + 1).selectExpr(
+        "id AS acc_id", "CAST(IF(id = 0, 5, 0) AS DECIMAL(18,2)) AS balance")
+    transfers = spark.range(n).selectExpr("id AS seq", "id AS src", "id + 1 AS dst", "CAST(5 AS DECIMAL(18,2)) AS amount",
+                                          "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS requested_at")
+    return accounts.localCheckpoint(), transfers.localCheckpoint()
+
+
+def _jobs(spark, name, work):
+    """The result of ``work`` and the number of Spark jobs that it took."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_long_chain_has_many_rounds_but_few_jobs(spark):
+    status = _chain(spark, 40)[1].withColumn("status", F.lit(tr.OK))
+    rows, jobs = _jobs(spark, "rounds", lambda: tr.settlement_rounds(status).collect())
+    assert sorted(map(tuple, rows)) == [(n, 1, 1) for n in range(1, 41)] and jobs < 40
