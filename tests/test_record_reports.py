@@ -173,3 +173,9 @@ def test_a_long_chain_has_many_rounds_but_few_jobs(spark):
     status = _chain(spark, 40)[1].withColumn("status", F.lit(tr.OK))
     rows, jobs = _jobs(spark, "rounds", lambda: tr.settlement_rounds(status).collect())
     assert sorted(map(tuple, rows)) == [(n, 1, 1) for n in range(1, 41)] and jobs < 40
+
+
+def test_a_long_chain_settles_in_few_jobs(spark):
+    accounts, transfers = _chain(spark, 40)
+    rows, jobs = _jobs(spark, "settle", lambda: tr.settle(accounts, transfers)[0].collect())
+    assert len(rows) == 40 and {r.status for r in rows} == {tr.OK} and jobs < 40
