@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordering import last_before, min_after, running_count, seq_bucket
+from recordflow.operators.ordering import last_before, min_after, running_count, seq_bucket, with_place
 from recordflow.sources.sinks import write_and_read
 
 #: Keys per leaf, and by how many bits the number of a leaf shrinks from level to level.
@@ -102,7 +102,8 @@ def versions(start: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     state = F.struct((F.col("op") != "D").alias("present"), F.when(F.col("op") != "D", image).alias("row"))
     first = start.select(key, F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"),
                          F.struct(F.lit(True).alias("present"), F.struct(*cols).alias("row")).alias("state"))
-    steps = first.unionAll(changes.select(key, "seq", "ts", state.alias("state")))
+    steps = with_place(first.unionAll(changes.select(key, "seq", "ts", state.alias("state"))),
+                       [key], seq_bucket("seq"))
     before = last_before(steps, [key], "seq", F.col("state"), seq_bucket("seq"), "_before")
     turns = before.filter(~F.col("state").eqNullSafe(F.col("_before"))
                           & (F.col("state.present") | F.col("_before").isNotNull()))

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.operators import ordering
 from recordflow.operators import query
 from recordflow.operators.ordering import last_before, min_after, running_count, seq_bucket
 
@@ -72,3 +73,18 @@ def test_deep_pages_equal_shallow_ones(spark, monkeypatch, head_rows):
     paged = query.page(df, 120, 2, order).collect()
     assert sorted(map(tuple, paged)) == [(79, 122), (80, 121)]
     assert sorted(r[0] for r in query.skip_rows(df, 195, order).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_chained_steps_with_one_place_shuffle_less(spark):
+    rows = spark.range(300).selectExpr("IF(id % 7 = 0, NULL, id % 7) AS k", "id AS seq")
+    bucket, odd = ordering.seq_bucket("seq", 50), F.col("seq") % 2 == 1
+
+    def chain(df):
+        last = ordering.last_before(df, ["k"], "seq", F.when(odd, F.col("seq")), bucket, "last")
+        return ordering.running_count(last, ["k"], [F.col("seq")], odd, bucket, "n").select("k", "seq", "last", "n")
+
+    apart, together = chain(rows), chain(ordering.with_place(rows, ["k"], bucket))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                for df in (apart, together)]
+    assert shuffles[1] < shuffles[0]
+    assert {tuple(r) for r in together.collect()} == {tuple(r) for r in apart.collect()}
