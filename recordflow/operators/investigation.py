@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import wall_seconds
 from recordflow.operators.events import BAD_PASSWORD, minutes_between, time_bucket
-from recordflow.operators.ordering import last_before, running_count
+from recordflow.operators.ordering import last_before, running_count, with_place
 from recordflow.operators.stretches import covering_stretches, stretches_holding
 
 #: The shortest stretch in seconds; each longer one holds two of the next shorter.
@@ -71,9 +71,9 @@ def drops_after_guesses(events: DataFrame, least: int = 3, code: int = BAD_PASSW
     """
     event, hour = F.col("event"), time_bucket("ts")
     wrong = (event == "SERVERERROR") & F.coalesce(F.col("error_code") == code, F.lit(False))
-    steps = events.filter(event.isin("LOGON", "LOGOFF", "DROP") | wrong).select(
+    steps = with_place(events.filter(event.isin("LOGON", "LOGOFF", "DROP") | wrong).select(
         "seq", "ts", "actor", "event", "error_code", "obj_owner", "obj_name",
-        F.struct("ts", "seq").alias("at"))
+        F.struct("ts", "seq").alias("at")), ["actor"], hour)
     counted = running_count(steps, ["actor"], [F.col("at")], wrong, hour, "n_wrong") \
         .filter(event != "SERVERERROR")
     logon = event == "LOGON"
