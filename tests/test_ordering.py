@@ -7,8 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.operators import ordering
-from recordflow.operators import query
+from recordflow.operators import ordering, query
 from recordflow.operators.ordering import last_before, min_after, running_count, seq_bucket
 
 
