@@ -14,7 +14,7 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     if not larger:
         both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     hubs = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("hub"))
-    moved = both.join(hubs, "a")
+    moved = both.join(hubs.hint("merge"), "a")
     if larger:
         moved = moved.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"),
                                                              F.col("hub").alias("b"))
@@ -29,7 +29,7 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Alternates the two star steps until every node hangs on its root, which
     takes a number of rounds logarithmic in the longest path.  A node's
-    neighbours are never gathered: each step is a minimum and a join.  Every
+    neighbours are never gathered: each step is a minimum and a join by sorting.  Every
     round is stored, so a lost executor costs at most one round.
     """
     edges = edges.select("a", "b")

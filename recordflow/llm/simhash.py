@@ -99,15 +99,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: s
     if no row reached has a key.  ``root`` is the smallest fingerprint reachable.  Equal fingerprints, those of texts without
     words included, are linked.  Repeated rows stay, each with the same result.
     """
+    # These tables grow with the documents but look small to the planner when stored: each join
+    # has a hint, or else they are gathered in the driver's memory.
     marks = stored(fingerprints(docs, shingle, key, text), "simhash-fingerprints")
     nodes = stored(marks.groupBy("fingerprint").agg(F.min("doc").alias("first")), "simhash-nodes")
     groups = connected(stored(links(nodes, max_bits), "simhash-links"))
-    rooted = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+    rooted = nodes.join(groups.hint("merge"), nodes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    named = stored(rooted.join(smallest, "root").select(F.col("fingerprint").alias("mark"),
+    named = stored(rooted.join(smallest.hint("merge"), "root").select(F.col("fingerprint").alias("mark"),
                                                         "root", "component"), "simhash-components")
-    return marks.join(named, marks["fingerprint"] == named["mark"]).drop("mark")
+    return marks.join(named.hint("merge"), marks["fingerprint"] == named["mark"]).drop("mark")
 
 
 @beside_any_columns
@@ -129,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     # Texts are moved once: the join and the removal of copies share these columns.
     at = ["_doc", "_no_doc", "_text_hash"]
     rows = docs.select("*", *names(docs[key].cast("long"), F.xxhash64(docs[text])))
-    return rows.join(kept, at, "left_semi").dropDuplicates(at).select(*docs.columns)
+    return rows.join(kept.hint("merge"), at, "left_semi").dropDuplicates(at).select(*docs.columns)
 
 
 def hex_digits(mark: Column) -> Column:

@@ -80,6 +80,12 @@ def test_the_index_is_never_broadcast(spark):
     assert "BroadcastExchange" not in plan.executedPlan().toString()
 
 
+def test_tables_of_all_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text number {i // 2}") for i in range(20)], "doc_id long, text string")
+    for found in (near_duplicates(docs), drop_near_duplicates(docs)):
+        assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_hubs(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(-5, -9), (-9, 159)]
     random.Random(1).shuffle(pairs)
