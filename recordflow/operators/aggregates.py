@@ -15,6 +15,10 @@ from recordflow.operators.ordering import with_position
 from recordflow.sources.sinks import write_and_read
 
 
+#: Rows that one task may have to tell apart in memory.
+ROWS_A_TASK = 1 << 19
+
+
 def count_rows(df: DataFrame, **conditions: Column) -> DataFrame:
     """One row: ``n`` counts every row, plus one count per named condition."""
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -40,21 +44,30 @@ def group_count_ranked(df: DataFrame, key: str, name: str = "count",
     return with_position(counts, [F.col(name).desc(), F.col(key).asc_nulls_first()], position)
 
 
+def spread(df: DataFrame, key: str, n: int) -> DataFrame:
+    """``df`` by ``key`` over so many tasks that each gets about ``ROWS_A_TASK`` of ``n`` rows."""
+    return df.repartition(n // ROWS_A_TASK + 1, key)
+
+
 def frequent_sets(pairs: DataFrame, basket: str, item: str, least: int) -> DataFrame:
     """(items, n): sets of two or more items that at least ``least`` baskets hold all of.
 
     ``pairs`` has a row for each item of a basket; repeats count once.  Rare items are
     dropped first.  Then each set grows by one later item at a time: baskets are kept as
     rows of a set and a basket that holds it, so neither a long basket nor a frequent
-    set is ever gathered.  Items are in ascending order.
+    set is ever gathered.  The number of tasks follows the rows they make, since each
+    holds those in memory to count them.  Items are in ascending order.
     """
     spark = pairs.sparkSession
-    rows = pairs.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
+    rows = pairs.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+    rows = write_and_read(spark, spread(rows, "basket", rows.count()).distinct(), "distinct-items")
     common = rows.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
     rows = write_and_read(spark, rows.join(common, "item", "left_semi"), "basket-items")
+    sizes = rows.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
     held, found = rows.select("basket", F.array("item").alias("items")), []
     while True:
-        longer = held.join(rows, "basket").filter(F.col("item") > F.element_at("items", -1)).select(
+        n = held.join(sizes, "basket").agg(F.sum("size")).first()[0] or 0
+        longer = spread(held, "basket", n).join(spread(rows, "basket", n), "basket").filter(F.col("item") > F.element_at("items", -1)).select(
             "basket", F.concat("items", F.array("item")).alias("items"))
         counts = write_and_read(spark, longer.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
                                 .filter(F.col("n") >= least), "frequent-sets")
