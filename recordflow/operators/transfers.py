@@ -1,4 +1,4 @@
-"""Serial settlement of bank transfers, computed in parallel.
+"""Serial settlement of bank transfers, in stretches of the log.
 
 Transfers apply one at a time in ``seq`` order; each moves its amount from
 source to destination at once (debit and credit together) or not at all.
@@ -9,32 +9,26 @@ below the amount), else ``ok``.
 
 The first three checks are static and decided by joins.  Whether a
 remaining transfer is ``ok`` depends on every earlier decision touching its
-source, including credits that fund later debits.  The job computes the
-exact serial result as a fixed point over stretches of the log:
-
-1. The log is cut into stretches of ``seq``.  A stretch runs in one task, from the
-   balances its accounts have when it begins.  A busy account's transfers are spread
-   over all stretches.
-2. Those balances are the opening ones plus what earlier stretches changed, as far as
-   known: a sum over one row per account and stretch.
-3. Stretches whose first balances changed run again, until none does.  The first stretch
-   is right at once, and each pass makes at least the next one right, so there are at
-   most as many passes as stretches.
+source, including credits that fund later debits.  The log is cut into stretches
+of ``seq``, which run one after the other, each in one task.  An account's balance
+goes from each stretch straight to the next one that uses the account, so every
+transfer is settled once and every balance moves once per stretch that needs it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from functools import reduce
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.operators.ordering import running_sum, seq_bucket
-from recordflow.sources.sinks import write_and_read
+from recordflow.session import new_output_dir
+from recordflow.sources.sinks import write_and_read, write_table
 
 OK = "ok"
 NO_SOURCE = "no_source"
@@ -44,6 +38,10 @@ INSUFFICIENT = "insufficient_balance"
 #: Values of ``seq`` in one stretch of the log: at most so many transfers settle in one task.
 STRETCH = 1 << 21
 
+#: In place of a next stretch: there is none, or another row names it.
+LAST = -(1 << 63)
+_BATCH = 1 << 16
+
 #: Takes the state of the accounts and the next rows, changes the state, returns pairs of numbers.
 Step = Callable[[dict[int, int], pd.DataFrame], list[tuple[int, int]]]
 
@@ -95,82 +93,77 @@ def _wait(rounds: dict[int, int], rows: pd.DataFrame) -> list[tuple[int, int]]:
     return list(counts.items())
 
 
-def _run_stretches(step: Step) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Run ``step`` over rows sorted by stretch, each led by the state of its accounts.
+def _run_stretch(step: Step) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Run ``step`` over the rows of a stretch, led by the state of its accounts.
 
-    Gives the state of each account before and after a stretch, and with a null
-    account what ``step`` returned.
+    A leading row holds an account (``src``), the next stretch that uses it (``dst``), if known
+    there, and what it adds to the state.  Gives the state of each account for its next
+    stretch (``part``), and with a null ``part`` what ``step`` returned.
     """
-    def table(part: int, accounts: list | None, pairs: list[tuple[int, int]]) -> pd.DataFrame:
+    def table(part: list | None, pairs: list[tuple[int, int]]) -> pd.DataFrame:
         first, second = zip(*pairs) if pairs else ((), ())
-        return pd.DataFrame({"part": pd.Series([part] * len(pairs), dtype="int64"),
-                             "acc": pd.Series(accounts or [None] * len(pairs), dtype="Int64"),
+        return pd.DataFrame({"part": pd.Series(part or [None] * len(pairs), dtype="Int64"),
                              "a": pd.Series(first, dtype="int64"), "b": pd.Series(second, dtype="int64")})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, before, state = None, {}, {}
+        state: dict[int, int] = {}
+        later: dict[int, int] = {}
         for batch in batches:
-            for (number, opens), rows in batch.groupby(["part", "opens"], sort=False):
-                if number != part:
-                    yield table(part, list(before), [(before[k], state[k]) for k in before])
-                    part, before, state = number, {}, {}
-                if opens:
-                    before.update(zip(rows["src"].tolist(), rows["value"].tolist()))
-                    state.update(zip(rows["src"].tolist(), rows["value"].tolist()))
-                else:
-                    yield table(part, None, step(state, rows))
-        yield table(part, list(before), [(before[k], state[k]) for k in before])
+            for opens, rows in batch.groupby("opens", sort=False):
+                if not opens:
+                    yield table(None, step(state, rows))
+                    continue
+                for acc, part, value in zip(*(rows[c].tolist() for c in ("src", "dst", "value"))):
+                    state[acc] = state.get(acc, 0) + value
+                    if part != LAST:
+                        later[acc] = part
+        accounts = list(later)
+        for at in range(0, len(accounts), _BATCH):
+            some = accounts[at:at + _BATCH]
+            yield table([later[k] for k in some], [(k, state[k]) for k in some])
 
     return run
 
 
-def _in_order(payments: DataFrame, opening: DataFrame, step: Step, change: Column,
-              total: Callable[[str], Column], partitions: int | None, width: int) -> DataFrame:
+def _in_order(payments: DataFrame, opening: DataFrame, step: Step, width: int,
+              partitions: int | None) -> DataFrame:
     """(a, b) rows that ``step`` returns when it takes all ``payments`` in order of ``seq``.
 
-    ``payments`` holds ``seq``, ``src``, ``dst`` and ``value``, and is read in every pass.
-    ``opening`` holds the state (``acc``, ``change``) before the first one.  ``change``
-    is what a stretch adds to the state, from that before it (``a``) and after it
-    (``b``), and ``total`` puts changes together.
+    ``payments`` holds ``seq``, ``src``, ``dst`` and ``value``.  ``opening`` holds the state
+    (``acc``, ``value``) before the first one; accounts without one begin at 0.
     """
     spark = payments.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = payments.filter("seq IS NOT NULL").select(
         seq_bucket("seq", width).alias("part"), F.lit(False).alias("opens"), "seq", "src", "dst", "value")
-    known = rows.select("part", F.explode(F.array("src", "dst")).alias("acc")).distinct() \
-        .withColumn("change", F.lit(0).cast("long"))
-    first = opening.select(F.lit(None).cast("long").alias("part"), "acc", "change")
-    earlier = Window.partitionBy("acc").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    seen: dict[int, tuple] = {}
-    latest: dict[int, int] = {}
-    runs: list[DataFrame] = []
-
-    def current() -> DataFrame:
-        """The last run of every stretch."""
-        return reduce(DataFrame.unionAll, [
-            run.filter(F.col("part").isin([p for p, k in latest.items() if k == i]))
-            for i, run in enumerate(runs) if i in latest.values()])
-
-    while True:
-        states = write_and_read(spark, known.unionAll(first).select(
-            "part", "acc", F.coalesce(total("change").over(earlier), F.lit(0)).cast("long").alias("value"))
-            .filter("part IS NOT NULL"), "stretch-states")
-        marks = {r[0]: tuple(r[1:]) for r in states.groupBy("part").agg(
-            F.bit_xor(F.xxhash64("acc", "value")), F.bit_xor(F.xxhash64("value", "acc"))).collect()}
-        due = [part for part, mark in marks.items() if seen.get(part) != mark]
-        if not due:
-            log.info("%d stretches of transfers settled in %d passes", len(marks), len(runs))
-            return current().filter("acc IS NULL").select("a", "b") if runs else \
-                spark.createDataFrame([], "a long, b long")
-        seen = marks
-        leading = states.select("part", F.lit(True).alias("opens"), F.lit(0).cast("long").alias("seq"),
-                                F.col("acc").alias("src"), F.lit(0).cast("long").alias("dst"), "value")
-        ordered = leading.unionAll(rows).filter(F.col("part").isin(due)).repartition(n, "part") \
-            .sortWithinPartitions("part", F.col("opens").desc(), "seq")
-        runs.append(write_and_read(spark, ordered.mapInPandas(
-            _run_stretches(step), "part long, acc long, a long, b long"), "stretch-runs"))
-        latest |= dict.fromkeys(due, len(runs) - 1)
-        known = current().filter("acc IS NOT NULL").select("part", "acc", change.alias("change"))
+    # An account's stretches in order, after its opening state: each row knows the one that follows.
+    uses = rows.select("part", F.explode(F.array("src", "dst")).alias("acc")).distinct()
+    following = F.expr("lead(part) IGNORE NULLS OVER (PARTITION BY acc ORDER BY part NULLS FIRST)")
+    stops = uses.select("part", "acc", F.lit(0).cast("long").alias("value")).unionAll(
+        opening.select(F.lit(None).cast("long"), "acc", F.coalesce("value", F.lit(0)))).withColumn("next", following)
+    leads = stops.filter("part IS NOT NULL OR next IS NOT NULL").select(
+        F.coalesce("part", "next").alias("part"), F.lit(True).alias("opens"), F.lit(0).cast("long").alias("seq"),
+        F.col("acc").alias("src"), F.when(F.col("part").isNotNull(), F.col("next")).alias("dst"), "value")
+    log_rows = new_output_dir(spark, "stretches")
+    write_table(leads.withColumn("dst", F.coalesce("dst", F.lit(LAST))).unionAll(rows)
+                .repartition(n, "part"), log_rows, partition_by=["part"])
+    stored = spark.read.schema(rows.schema).parquet(log_rows)
+    parts = sorted(r.part for r in stored.select("part").distinct().collect())
+    runs = new_output_dir(spark, "stretch-runs")
+    result = T.StructType([T.StructField(c, T.LongType()) for c in ("a", "b", "part")])
+    for i, part in enumerate(parts):
+        due = stored.filter(F.col("part") == part).drop("part")
+        if i:
+            due = due.unionByName(spark.read.schema(result).parquet(runs).filter(F.col("part") == part).select(
+                F.lit(True).alias("opens"), F.lit(0).cast("long").alias("seq"), F.col("a").alias("src"),
+                F.lit(LAST).alias("dst"), F.col("b").alias("value")))
+        done = due.coalesce(1).sortWithinPartitions(F.col("opens").desc(), "seq").mapInPandas(
+            _run_stretch(step), "part long, a long, b long")
+        write_table(done, runs, mode="append", partition_by=["part"])
+    log.info("transfers settled in %d stretches", len(parts))
+    if not parts:
+        return spark.createDataFrame([], "a long, b long")
+    return spark.read.schema(result).parquet(runs).filter("part IS NULL").select("a", "b")
 
 
 def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = None,
@@ -182,8 +175,8 @@ def settle(accounts: DataFrame, transfers: DataFrame, partitions: int | None = N
     static = write_and_read(accounts.sparkSession, classify_static(accounts, transfers), "static-status")
     refused = _in_order(
         static.filter("static_status IS NULL").select("seq", "src", "dst", F.col("cents").alias("value")),
-        accounts.select(F.col("acc_id").alias("acc"), _cents(F.col("balance")).alias("change")),
-        _pay, F.col("b") - F.col("a"), F.sum, partitions, chunk_width)
+        accounts.select(F.col("acc_id").alias("acc"), _cents(F.col("balance")).alias("value")),
+        _pay, chunk_width, partitions)
     refused = refused.select(F.col("a").alias("seq"), F.lit(INSUFFICIENT).alias("_refused")).distinct()
     status = static.join(refused, "seq", "left").select(
         "seq", "src", "dst", "amount", F.coalesce("static_status", "_refused", F.lit(OK)).alias("status"))
@@ -236,13 +229,13 @@ def settlement_rounds(status: DataFrame, partitions: int | None = None,
     A transfer is held up by every earlier transfer into its source account, unless
     that one can't move money between accounts.  So its round follows from the latest round
     paid into its source before, which is carried through the log like a balance:
-    the number of passes doesn't depend on the number of rounds.
+    the number of jobs doesn't depend on the number of rounds.
     """
     status = write_and_read(status.sparkSession, status.select(
         "seq", "src", "dst", (F.col("status") == OK).cast("long").alias("value"),
         F.col("status").isin(NO_SOURCE, NO_DESTINATION).alias("free")), "waiting")
-    nobody = status.filter("false").select(F.col("src").alias("acc"), F.col("seq").alias("change"))
-    counts = _in_order(status.filter("NOT free"), nobody, _wait, F.col("b"), F.max, partitions, chunk_width)
+    nobody = status.filter("false").select(F.col("src").alias("acc"), F.col("seq").alias("value"))
+    counts = _in_order(status.filter("NOT free"), nobody, _wait, chunk_width, partitions)
     free = status.filter("free").select(F.lit(-1).cast("long").alias("a"), F.lit(1).cast("long").alias("b"))
     return counts.unionAll(free).groupBy(F.abs("a").alias("round")).agg(
         F.sum("b").alias("n_transfers"),

@@ -179,3 +179,16 @@ def test_a_long_chain_settles_in_few_jobs(spark):
     accounts, transfers = _chain(spark, 40)
     rows, jobs = _jobs(spark, "settle", lambda: tr.settle(accounts, transfers)[0].collect())
     assert len(rows) == 40 and {r.status for r in rows} == {tr.OK} and jobs < 40
+
+
+def test_each_transfer_is_settled_once_however_many_stretches(spark, monkeypatch):
+    accounts, transfers = _chain(spark, 40)
+    settled, pay = spark.sparkContext.accumulator(0), tr._pay
+
+    def counted(balances, rows):
+        settled.add(len(rows))
+        return pay(balances, rows)
+
+    monkeypatch.setattr(tr, "_pay", counted)
+    status = tr.settle(accounts, transfers, chunk_width=8)[0].collect()
+    assert {r.status for r in status} == {tr.OK} and settled.value == 40
