@@ -192,3 +192,18 @@ def test_each_transfer_is_settled_once_however_many_stretches(spark, monkeypatch
     monkeypatch.setattr(tr, "_pay", counted)
     status = tr.settle(accounts, transfers, chunk_width=8)[0].collect()
     assert {r.status for r in status} == {tr.OK} and settled.value == 40
+
+
+def test_statements_take_balances_from_the_settlement_without_moving_rows(spark, capsys):
+    accounts = spark.range(5).selectExpr("id AS acc_id", "CAST(20 * id AS DECIMAL(18,2)) AS balance")
+    transfers = spark.range(90).selectExpr(
+        "id AS seq", "id * 7 % 5 AS src", "id * id % 5 AS dst", "CAST(id % 23 AS DECIMAL(18,2)) AS amount",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS requested_at")
+    status = tr.settle(accounts, transfers, chunk_width=16)[0]
+    lines = tr.account_statements(accounts, transfers, status)
+    added_up = tr.account_statements(accounts, transfers, status.select("seq", "status"), chunk_width=16)
+    assert lines.columns == added_up.columns
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, added_up.collect()))
+    capsys.readouterr()
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
